@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealerlens.operators import approx as X
 from dealerlens.operators.catalog import part_classes as _part_classes
 from dealerlens.operators.monthly import dealer_month_category_totals as _category_totals
 from dealerlens.operators.versions import sales_latest_version as _latest
@@ -257,3 +258,23 @@ def payout_to_sales_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def commission_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.commission_scenarios(_t(spark, tables_dir))
+
+
+# --- approximate summaries and sampling ----------------------------------------
+
+def approx_distinct_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.approx_distinct_parts(_t(spark, tables_dir).sales)
+
+
+def approx_sales_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return X.approx_sales_quantiles(t.sales, t.dealers)
+
+
+def approx_top_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.heavy_hitter_parts(_t(spark, tables_dir).sales)
+
+
+def sampled_sales_audit(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
+                        seed: int = 42) -> DataFrame:
+    return X.stratified_sample(_t(spark, tables_dir).sales, fraction, seed)
