@@ -12,6 +12,7 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,11 @@ from dealerlens.operators.versions import sales_latest_version as _latest
 from dealerlens.plans import analytics as A
 from dealerlens.plans import checks as C
 from dealerlens.plans import reports as R
+from dealerlens.plans import runs as U
+from dealerlens.session import fresh_output_dir
+from dealerlens.sources import export as E
+from dealerlens.sources import ingest as I
+from dealerlens.sources import layout as L
 from dealerlens.sources.tables import dealer_period_sales as _period_sales
 from dealerlens.sources.tables import load_tables
 
@@ -278,3 +284,65 @@ def approx_top_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_sales_audit(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                         seed: int = 42) -> DataFrame:
     return X.stratified_sample(_t(spark, tables_dir).sales, fraction, seed)
+
+
+# --- ingest, layouts and exports (write into a fresh folder, return what was written)
+
+def sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.sales_ingest(_t(spark, tables_dir).sales, fresh_output_dir(spark, "sales_ingest"))
+
+
+def sales_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.sales_quarantine(_t(spark, tables_dir).sales)
+
+
+def objectives_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.objectives_ingest(_t(spark, tables_dir).objectives,
+                               fresh_output_dir(spark, "objectives_ingest"))
+
+
+def penetration_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.penetration_ingest(_t(spark, tables_dir).penetration,
+                                fresh_output_dir(spark, "penetration_ingest"))
+
+
+def sales_clustered_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.sales_clustered_layout(_t(spark, tables_dir).sales,
+                                    fresh_output_dir(spark, "sales_clustered_layout"))
+
+
+def sales_covering_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.sales_covering_projection(_t(spark, tables_dir).sales,
+                                       fresh_output_dir(spark, "sales_covering_projection"))
+
+
+def join_key_layout(spark: SparkSession, tables_dir: str, buckets: int = 16) -> DataFrame:
+    out = fresh_output_dir(spark, "join_key_layout")
+    return L.join_key_layout(_t(spark, tables_dir), out, buckets, prefix="keyed_")
+
+
+def table_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tag = os.path.basename(fresh_output_dir(spark, "stats"))[-12:]
+    return L.table_statistics(spark, tables_dir, prefix=f"stats_{tag}_")
+
+
+def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    report = R.dealer_sales_report(_t(spark, tables_dir).sales)
+    return E.report_csv_export(report, fresh_output_dir(spark, "report_csv_export"))
+
+
+# --- operational runs -----------------------------------------------------------
+
+def monthly_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return U.monthly_report_run(_t(spark, tables_dir), fresh_output_dir(spark, "monthly_report_run"))
+
+
+def incentive_history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return U.incentive_history_table(_t(spark, tables_dir),
+                                     fresh_output_dir(spark, "incentive_history_table"))
+
+
+def sales_incremental_merge(spark: SparkSession, tables_dir: str,
+                            window: dt.timedelta = dt.timedelta(days=90)) -> DataFrame:
+    return U.sales_incremental_merge(_t(spark, tables_dir).sales,
+                                     fresh_output_dir(spark, "sales_incremental_merge"), window)

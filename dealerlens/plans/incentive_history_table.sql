@@ -1,0 +1,64 @@
+-- The payout history table after every month has been run: the payout rows per month.
+WITH pairs AS (
+    SELECT pe.dealer, pe.month, e.dealernumber, e.dealername, e.region,
+           CASE WHEN regexp_full_match(trim(pe.penetration), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(trim(pe.penetration) AS DECIMAL(21, 18)) END AS p,
+           CASE WHEN regexp_full_match(pe.month, '[0-9]{1,2} [0-9]{4}')
+                 AND CAST(split_part(pe.month, ' ', 1) AS INT) BETWEEN 1 AND 12
+                THEN make_date(CAST(split_part(pe.month, ' ', 2) AS INT),
+                               CAST(split_part(pe.month, ' ', 1) AS INT), 1) END AS ms
+    FROM dealer_penetration pe
+    JOIN dealer_master e ON e.dealernumber = trim(pe.dealer)
+    WHERE e.terminationdate IS NULL
+), peers AS (
+    SELECT *, SUM(p) OVER (PARTITION BY region, month) AS ps,
+              COUNT(p) OVER (PARTITION BY region, month) AS pn
+    FROM pairs
+), eligible AS (
+    SELECT * FROM peers WHERE p * pn > 0.9 * ps
+), monthly AS (
+    SELECT s.dealernumber, ed.ms, MAX(ed.region) AS region, MAX(ed.dealername) AS dealername,
+           CAST(SUM(s.value) FILTER (WHERE NOT (lower(p.part_category_2) LIKE '%tires%')) AS DECIMAL(20, 2)) AS s,
+           SUM(s.units) FILTER (WHERE lower(p.part_category_2) LIKE '%tires%') AS u
+    FROM eligible ed
+    JOIN dealer_sales s
+      ON ed.dealernumber = s.dealernumber
+     AND s.calendardate >= ed.ms AND s.calendardate < ed.ms + INTERVAL 1 MONTH
+    JOIN part_catalog p ON s.part_number = p.part_number
+    GROUP BY 1, 2
+), with_objectives AS (
+    SELECT m.*, o.sales_obj, o.tires_tier_1_obj, o.tires_tier_2_obj, o.tires_tier_3_obj,
+           CASE WHEN regexp_full_match(trim(o.sales_obj), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(trim(o.sales_obj) AS DECIMAL(24, 13)) END AS o,
+           CASE WHEN regexp_full_match(trim(o.tires_tier_1_obj), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(trim(o.tires_tier_1_obj) AS DECIMAL(24, 13)) END AS t1,
+           CASE WHEN regexp_full_match(trim(o.tires_tier_2_obj), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(trim(o.tires_tier_2_obj) AS DECIMAL(24, 13)) END AS t2,
+           CASE WHEN regexp_full_match(trim(o.tires_tier_3_obj), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(trim(o.tires_tier_3_obj) AS DECIMAL(24, 13)) END AS t3
+    FROM monthly m
+    JOIN dealer_objectives o ON o.dealer = m.dealernumber AND o.month = strftime(m.ms, '%Y%m')
+), ranked AS (
+    SELECT *,
+           DENSE_RANK() OVER (PARTITION BY region, ms ORDER BY s DESC NULLS FIRST) AS sales_rank,
+           ROW_NUMBER() OVER (PARTITION BY ms ORDER BY u DESC NULLS FIRST, dealernumber,
+                              sales_obj NULLS LAST, tires_tier_1_obj NULLS LAST,
+                              tires_tier_2_obj NULLS LAST, tires_tier_3_obj NULLS LAST) AS tire_position
+    FROM with_objectives
+), terms AS (
+    SELECT *,
+           CAST(CASE WHEN s < 0.9 * o THEN 0
+                     WHEN s < o THEN 0.05 * s
+                     WHEN s <= 1.25 * o THEN 0.05 * s + 0.06 * (s - o)
+                     ELSE 0.05 * s + 0.06 * (s - o) + 0.07 * (s - 1.25 * o) END AS DECIMAL(38, 18)) AS commission,
+           CASE WHEN u >= t3 THEN 250 WHEN u >= t2 THEN 150 WHEN u >= t1 THEN 100 ELSE 0 END AS tire_award,
+           CASE WHEN sales_rank <= 5 THEN 300 ELSE 0 END AS top5_bonus,
+           CAST(CASE WHEN tire_position <= 10 THEN u * 3 ELSE 0 END AS BIGINT) AS top10_bonus
+    FROM ranked
+), statement AS (
+    SELECT dealernumber AS dealer_number, ms AS month_start, region AS dealer_region,
+           CAST(s AS DECIMAL(26, 2)) AS non_tire_sales, CAST(u AS BIGINT) AS tire_units,
+           o AS sales_obj, commission, tire_award,
+           CAST(sales_rank AS INTEGER) AS sales_rank, CAST(tire_position AS INTEGER) AS tire_position,
+           top5_bonus, top10_bonus,
+           CAST(commission + tire_award + top5_bonus + top10_bonus AS DECIMAL(38, 18)) AS total_incentive,
+           dealername AS dealer_name
+    FROM terms
+)
+SELECT dealer_number, dealer_name, dealer_region, month_start, total_incentive
+FROM statement
