@@ -29,7 +29,8 @@ from dealerlens.sources import export as E
 from dealerlens.sources import ingest as I
 from dealerlens.sources import layout as L
 from dealerlens.sources.tables import dealer_period_sales as _period_sales
-from dealerlens.sources.tables import load_tables
+from dealerlens.sources.tables import load_tables, table_path
+from dealerlens.streaming import queries as S
 
 
 def _t(spark: SparkSession, tables_dir: str):
@@ -346,3 +347,39 @@ def sales_incremental_merge(spark: SparkSession, tables_dir: str,
                             window: dt.timedelta = dt.timedelta(days=90)) -> DataFrame:
     return U.sales_incremental_merge(_t(spark, tables_dir).sales,
                                      fresh_output_dir(spark, "sales_incremental_merge"), window)
+
+
+# --- streaming (the sale lines file or folder is the stream source) --------------------
+
+def _sales_source(tables_dir: str) -> str:
+    return table_path(tables_dir, "dealer_sales")
+
+
+def streaming_dealer_month_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.streaming_dealer_month_sales(spark, _sales_source(tables_dir),
+                                          fresh_output_dir(spark, "streaming_dealer_month_sales"))
+
+
+def streaming_tire_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.streaming_tire_leaderboard(spark, _sales_source(tables_dir), _t(spark, tables_dir).parts,
+                                        fresh_output_dir(spark, "streaming_tire_leaderboard"))
+
+
+def streaming_sales_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.streaming_sales_quarantine(spark, _sales_source(tables_dir),
+                                        fresh_output_dir(spark, "streaming_sales_quarantine"))
+
+
+def streaming_late_line_router(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.streaming_late_line_router(spark, _sales_source(tables_dir),
+                                        fresh_output_dir(spark, "streaming_late_line_router"))
+
+
+def streaming_incentive_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.streaming_incentive_refresh(spark, _sales_source(tables_dir), _t(spark, tables_dir),
+                                         fresh_output_dir(spark, "streaming_incentive_refresh"))
+
+
+def streaming_load_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.streaming_load_monitor(spark, _sales_source(tables_dir),
+                                    fresh_output_dir(spark, "streaming_load_monitor"))
