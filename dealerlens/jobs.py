@@ -22,6 +22,7 @@ from dealerlens.operators.monthly import dealer_month_category_totals as _catego
 from dealerlens.operators.versions import sales_latest_version as _latest
 from dealerlens.plans import analytics as A
 from dealerlens.plans import checks as C
+from dealerlens.plans import forecast as FC
 from dealerlens.plans import reports as R
 from dealerlens.plans import runs as U
 from dealerlens.session import fresh_output_dir
@@ -383,3 +384,10 @@ def streaming_incentive_refresh(spark: SparkSession, tables_dir: str) -> DataFra
 def streaming_load_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.streaming_load_monitor(spark, _sales_source(tables_dir),
                                     fresh_output_dir(spark, "streaming_load_monitor"))
+
+
+# --- forecasting ------------------------------------------------------------------------
+
+def dealer_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return FC.dealer_sales_forecast(t.sales, t.dealers)
