@@ -3,8 +3,9 @@
 Version deltas
     Later versions of a sale line must replace earlier ones in every running
     total, whatever order the versions arrive in.  ``version_deltas`` keeps,
-    per ``sale_id`` (a fine-grained key, so state is spread evenly), the
-    latest version seen in the checkpointed state store and emits a
+    per block of consecutive sale ids (a fine-grained key, so state is spread
+    evenly and bounded per key), the latest version of each line seen in the
+    checkpointed state store and emits a
     retraction of the old version plus the new version whenever a later
     version arrives; earlier or equal versions emit nothing.  Summing the
     deltas downstream gives totals over current versions only.
@@ -18,6 +19,7 @@ Snapshot sinks
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -30,15 +32,25 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from dealerlens.sources import store
 from dealerlens.sources.schemas import DEALER_SALES
 
-# Per sale_id: the latest version seen so far.
-VERSION_STATE = ("loaded_micros LONG, dealernumber STRING, month_start STRING, "
-                 "part_number STRING, cents LONG, units LONG, has_value INT, has_units INT")
+# Sale ids are grouped into blocks of consecutive ids; one state entry per
+# block holds the latest version of each of its (at most BLOCK) sale ids.  The
+# state per key stays bounded while each Python call handles a whole block's
+# rows of a micro-batch as one Arrow batch.
+BLOCK = 1024
+VERSION_FIELDS = ["sale_id", "loaded_micros", "dealernumber", "month_start", "part_number",
+                  "cents", "units", "has_value", "has_units"]
+VERSION_STATE = "versions STRING"
 # One row per change to the running totals: +1 for a new current version,
 # -1 (with negated measures) for the version it replaces.
 DELTA_SCHEMA = ("dealernumber STRING, month_start STRING, part_number STRING, "
                 "d_cents LONG, d_units LONG, d_lines INT, d_values INT, d_unit_values INT")
-_STATE_FIELDS = ["loaded_micros", "dealernumber", "month_start", "part_number", "cents",
-                 "units", "has_value", "has_units"]
+DELTA_COLUMNS = ["dealernumber", "month_start", "part_number", "d_cents", "d_units", "d_lines",
+                 "d_values", "d_unit_values"]
+_MEASURES = ["cents", "units", "has_value", "has_units"]
+
+
+def sale_block(col: str = "sale_id") -> F.Column:
+    return F.floor(F.col(col) / BLOCK)
 
 
 def sales_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,6 +64,7 @@ def sales_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
 def versioned_lines(stream: DataFrame) -> DataFrame:
     """The columns the version state needs, computed on the JVM side."""
     return stream.select(
+        sale_block().alias("sale_block"),
         "sale_id",
         F.unix_micros("loaded_at").alias("loaded_micros"),
         "dealernumber",
@@ -63,41 +76,58 @@ def versioned_lines(stream: DataFrame) -> DataFrame:
         F.col("units").isNotNull().cast("int").alias("has_units"))
 
 
-def _emit(row: tuple, sign: int) -> dict:
-    _, dealer, month, part, cents, units, has_value, has_units = row
-    return {"dealernumber": dealer, "month_start": month, "part_number": part,
-            "d_cents": sign * int(cents), "d_units": sign * int(units), "d_lines": sign,
-            "d_values": sign * int(has_value), "d_unit_values": sign * int(has_units)}
+def plain(value):
+    """JSON encoder fallback for numpy scalars."""
+    return value.item() if hasattr(value, "item") else str(value)
+
+
+def _load_versions(state: GroupState) -> pd.DataFrame:
+    if state.exists and state.get[0]:
+        return pd.DataFrame(json.loads(state.get[0]), columns=VERSION_FIELDS)
+    return pd.DataFrame(columns=VERSION_FIELDS)
+
+
+def _deltas(rows: pd.DataFrame, sign: int) -> pd.DataFrame:
+    out = rows[["dealernumber", "month_start", "part_number"]].copy()
+    out["d_cents"] = sign * rows["cents"].astype("int64")
+    out["d_units"] = sign * rows["units"].astype("int64")
+    out["d_lines"] = sign
+    out["d_values"] = sign * rows["has_value"].astype("int32")
+    out["d_unit_values"] = sign * rows["has_units"].astype("int32")
+    return out
 
 
 def _replace_versions(key: tuple, batches: Iterator[pd.DataFrame],
                       state: GroupState) -> Iterator[pd.DataFrame]:
-    newest = None
-    for pdf in batches:
-        if len(pdf):
-            top = pdf.loc[pdf["loaded_micros"].idxmax()]
-            if newest is None or int(top["loaded_micros"]) > newest[0]:
-                newest = tuple(top[f] for f in _STATE_FIELDS)
-    if newest is None:
+    frames = [b for b in batches if len(b)]
+    if not frames:
         return
-    part = newest[3] if isinstance(newest[3], str) else None
-    newest = (int(newest[0]), str(newest[1]), str(newest[2]), part,
-              int(newest[4]), int(newest[5]), int(newest[6]), int(newest[7]))
-    out = []
-    if state.exists:
-        old = state.get
-        if newest[0] <= int(old[0]):
-            return
-        out.append(_emit(old, -1))
-    out.append(_emit(newest, +1))
-    state.update(newest)
-    yield pd.DataFrame(out)
+    incoming = pd.concat(frames)[VERSION_FIELDS]
+    # Latest arriving version per sale id (equal load times are identical copies).
+    incoming = incoming.sort_values("loaded_micros", kind="stable").drop_duplicates(
+        "sale_id", keep="last")
+    known = _load_versions(state)
+    merged = incoming.merge(known[["sale_id", "loaded_micros"]].rename(
+        columns={"loaded_micros": "known_micros"}), on="sale_id", how="left")
+    newer = merged[merged["known_micros"].isna()
+                   | (merged["loaded_micros"] > merged["known_micros"])][VERSION_FIELDS]
+    if newer.empty:
+        return
+    replaced = known[known["sale_id"].isin(newer["sale_id"])]
+    kept = known[~known["sale_id"].isin(newer["sale_id"])]
+    current = pd.concat([kept, newer])
+    state.update((json.dumps(current.astype(object).where(current.notna(), None)
+                             .values.tolist(), default=plain),))
+    out = pd.concat([_deltas(replaced, -1), _deltas(newer, +1)])
+    out["part_number"] = out["part_number"].astype(object).where(out["part_number"].notna(), None)
+    yield out[DELTA_COLUMNS].astype({"d_lines": "int32", "d_values": "int32",
+                                     "d_unit_values": "int32"})
 
 
 def version_deltas(stream: DataFrame) -> DataFrame:
     """Changes to running totals as later versions of sale lines arrive."""
     return (versioned_lines(stream)
-            .groupBy("sale_id")
+            .groupBy("sale_block")
             .applyInPandasWithState(_replace_versions, DELTA_SCHEMA, VERSION_STATE, "append",
                                     GroupStateTimeout.NoTimeout))
 

@@ -9,6 +9,7 @@ sink.  Restarting with the same output folder resumes from the checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 from collections.abc import Iterator
 from decimal import Decimal
@@ -30,7 +31,8 @@ from dealerlens.sources import store
 from dealerlens.sources.schemas import SALE_COLUMNS
 from dealerlens.sources.tables import DealerTables
 from dealerlens.streaming.common import (batch_committed, job_dirs, read_snapshot, run_to_end,
-                                         sales_stream, snapshot_sink, version_deltas)
+                                         sale_block, sales_stream, snapshot_sink,
+                                         version_deltas)
 
 
 def _money_from_cents(c: str) -> F.Column:
@@ -254,6 +256,7 @@ def streaming_incentive_refresh(spark: SparkSession, source: str, static: Dealer
 MONITOR_STATE = "loads STRING"
 MONITOR_DELTA = ("load_date STRING, d_rows INT, d_repeats INT, d_corrections INT, "
                  "age_days INT, sale_month STRING")
+_MONITOR_COLUMNS = ["load_date", "d_rows", "d_repeats", "d_corrections", "age_days", "sale_month"]
 
 
 def _utc_day(micros: int) -> str:
@@ -262,35 +265,32 @@ def _utc_day(micros: int) -> str:
 
 def _classify_loads(key: tuple, batches: Iterator[pd.DataFrame],
                     state: GroupState) -> Iterator[pd.DataFrame]:
-    loads: dict[int, int] = {}
-    if state.exists and state.get[0]:
-        for item in state.get[0].split(","):
-            m, c = item.split(":")
-            loads[int(m)] = int(c)
+    """Classify arriving rows of one block of sale ids as new, repeat or correction.
+
+    State: per sale id, how many rows arrived at each load time.  A row is a
+    repeat when its load time was already seen for its sale id, and a
+    correction when an earlier load time was; when an earlier version turns
+    up late, the rows at the previous first load become corrections.
+    """
+    seen: dict[str, dict[str, int]] = json.loads(state.get[0]) if state.exists else {}
     out = []
     for pdf in batches:
-        for lm, day, age, month in zip(pdf["lm"], pdf["load_date"], pdf["age_days"],
-                                       pdf["sale_month"]):
+        for sid, lm, day, age, month in zip(pdf["sale_id"], pdf["lm"], pdf["load_date"],
+                                            pdf["age_days"], pdf["sale_month"]):
+            loads = seen.setdefault(str(int(sid)), {})
             lm = int(lm)
-            first = min(loads) if loads else None
-            repeat = 1 if lm in loads else 0
-            if first is None or lm == first:
-                correction = 0
-            elif lm > first:
+            first = min((int(m) for m in loads), default=None)
+            repeat = 1 if str(lm) in loads else 0
+            correction = 0
+            if first is not None and lm > first:
                 correction = 1
-            else:
-                # An earlier version arrived late: the rows at the old first load
-                # were corrections all along.
-                out.append({"load_date": _utc_day(first), "d_rows": 0, "d_repeats": 0,
-                            "d_corrections": loads[first], "age_days": None, "sale_month": None})
-                correction = 0
-            loads[lm] = loads.get(lm, 0) + 1
-            out.append({"load_date": day, "d_rows": 1, "d_repeats": repeat,
-                        "d_corrections": correction, "age_days": int(age), "sale_month": month})
-    state.update((",".join(f"{m}:{c}" for m, c in sorted(loads.items())),))
+            elif first is not None and lm < first:
+                out.append((_utc_day(first), 0, 0, loads[str(first)], None, None))
+            loads[str(lm)] = loads.get(str(lm), 0) + 1
+            out.append((day, 1, repeat, correction, int(age), month))
+    state.update((json.dumps(seen),))
     if out:
-        yield pd.DataFrame(out, columns=["load_date", "d_rows", "d_repeats", "d_corrections",
-                                         "age_days", "sale_month"]).astype(
+        yield pd.DataFrame(out, columns=_MONITOR_COLUMNS).astype(
             {"d_rows": "int32", "d_repeats": "int32", "d_corrections": "int32",
              "age_days": "Int32"})
 
@@ -319,7 +319,8 @@ def streaming_load_monitor(spark: SparkSession, source: str, out_dir: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Per UTC load day: rows, re-deliveries, corrections, oldest sale and months touched.
 
-    The seen load times of each ``sale_id`` live in the checkpointed state,
+    The seen load times of each sale id live in the checkpointed state (per
+    block of consecutive ids),
     so a re-delivery or correction is recognised whatever batch it arrives in.
     The stream keeps totals per load day and sale month (a bounded key set);
     each published snapshot rolls them up to load days.
@@ -328,12 +329,13 @@ def streaming_load_monitor(spark: SparkSession, source: str, out_dir: str,
     tz = session_time_zone(spark)
     stream = sales_stream(spark, source, max_files_per_trigger)
     load_day = F.to_date(utc_wall_clock("loaded_at", tz))
-    lines = stream.select("sale_id", F.unix_micros("loaded_at").alias("lm"),
+    lines = stream.select(sale_block().alias("sale_block"), "sale_id",
+                          F.unix_micros("loaded_at").alias("lm"),
                           F.date_format(load_day, "yyyy-MM-dd").alias("load_date"),
                           F.datediff(load_day, "calendardate").alias("age_days"),
                           F.date_format(F.trunc("calendardate", "month"), "yyyy-MM")
                           .alias("sale_month"))
-    deltas = (lines.groupBy("sale_id")
+    deltas = (lines.groupBy("sale_block")
               .applyInPandasWithState(_classify_loads, MONITOR_DELTA, MONITOR_STATE, "append",
                                       GroupStateTimeout.NoTimeout))
     agg = (deltas.groupBy("load_date", "sale_month")
