@@ -40,20 +40,28 @@ def _t(spark: SparkSession, tables_dir: str):
 
 # --- the thirteen monthly reports -------------------------------------------
 
+def _exported(report: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Publish the report as CSV (header, ISO dates) and return it."""
+    E.export_csv(report, fresh_output_dir(spark, name))
+    return report
+
+
 def part_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.part_sales_report(_t(spark, tables_dir).sales)
+    return _exported(R.part_sales_report(_t(spark, tables_dir).sales), spark, "part_sales_report")
 
 
 def part_units_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.part_units_report(_t(spark, tables_dir).sales)
+    return _exported(R.part_units_report(_t(spark, tables_dir).sales), spark, "part_units_report")
 
 
 def dealer_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.dealer_sales_report(_t(spark, tables_dir).sales)
+    return _exported(R.dealer_sales_report(_t(spark, tables_dir).sales), spark,
+                     "dealer_sales_report")
 
 
 def dealer_units_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.dealer_units_report(_t(spark, tables_dir).sales)
+    return _exported(R.dealer_units_report(_t(spark, tables_dir).sales), spark,
+                     "dealer_units_report")
 
 
 def objective_tier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
