@@ -16,6 +16,8 @@ Semantics worth knowing before reading the code:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ from dealerlens.operators.monthly import (SUM_MONEY, dealer_month_category_total
 from dealerlens.operators.ranking import (attach_region_and_grand_totals, top_dense_rank,
                                           top_rows)
 from dealerlens.operators.sizing import broadcast_if_small
+from dealerlens.session import ensure_checkpoint_dir
 from dealerlens.sources.tables import DealerTables
 
 OBJECTIVE_TEXTS = ["sales_obj", "tires_tier_1_obj", "tires_tier_2_obj", "tires_tier_3_obj"]
@@ -41,22 +44,34 @@ TIRE_TEXTS = OBJECTIVE_TEXTS[1:]
 # Dealer and part monthly totals (no catalog)
 # ---------------------------------------------------------------------------
 
-def part_sales_report(sales: DataFrame, nation: str = DEFAULT_NATION) -> DataFrame:
+def part_monthly(sales: DataFrame) -> DataFrame:
+    """Per dealer, part (both as stored) and month: total value and units."""
+    return (sales.groupBy("dealernumber", "part_number",
+                          month_start("calendardate").alias("month_start"))
+            .agg(F.sum("value").cast(SUM_MONEY).alias("total_sales"),
+                 F.sum("units").cast("long").alias("total_units_sold")))
+
+
+def part_sales_report(sales: DataFrame, nation: str = DEFAULT_NATION,
+                      monthly: DataFrame | None = None) -> DataFrame:
     """Monthly sales value per dealer and part, as stored (no trimming)."""
-    agg = (sales.groupBy("dealernumber", "part_number",
-                         month_start("calendardate").alias("month_start"))
-           .agg(F.sum("value").alias("total_sales")))
+    agg = monthly if monthly is not None else (
+        sales.groupBy("dealernumber", "part_number",
+                      month_start("calendardate").alias("month_start"))
+        .agg(F.sum("value").alias("total_sales")))
     return agg.select(*envelope("month_start", nation),
                       F.col("dealernumber").alias("dealer"), "part_number",
                       F.col("total_sales").cast(SUM_MONEY).alias("total_sales"),
                       label("month_start", "month_of_sale"))
 
 
-def part_units_report(sales: DataFrame, nation: str = DEFAULT_NATION) -> DataFrame:
+def part_units_report(sales: DataFrame, nation: str = DEFAULT_NATION,
+                      monthly: DataFrame | None = None) -> DataFrame:
     """Monthly units per dealer and part; returns count negative."""
-    agg = (sales.groupBy("dealernumber", "part_number",
-                         month_start("calendardate").alias("month_start"))
-           .agg(F.sum("units").alias("total_units_sold")))
+    agg = monthly if monthly is not None else (
+        sales.groupBy("dealernumber", "part_number",
+                      month_start("calendardate").alias("month_start"))
+        .agg(F.sum("units").alias("total_units_sold")))
     return agg.select(*envelope("month_start", nation),
                       F.col("dealernumber").alias("dealer"), "part_number",
                       F.col("total_units_sold").cast("long").alias("total_units_sold"),
@@ -71,20 +86,26 @@ def dealer_monthly(sales: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("lines")))
 
 
-def dealer_sales_report(sales: DataFrame, nation: str = DEFAULT_NATION) -> DataFrame:
+def dealer_sales_report(sales: DataFrame, nation: str = DEFAULT_NATION,
+                        monthly: DataFrame | None = None) -> DataFrame:
     """Monthly sales value per dealer over all parts, listed or not."""
-    agg = (sales.groupBy("dealernumber", month_start("calendardate").alias("month_start"))
-           .agg(F.sum("value").alias("total_sales")))
+    agg = monthly if monthly is not None else (
+        sales.groupBy("dealernumber", month_start("calendardate").alias("month_start"))
+        .agg(F.sum("value").alias("total_sales")))
     return agg.select(*envelope("month_start", nation),
                       F.col("dealernumber").alias("dealer"),
                       F.col("total_sales").cast(SUM_MONEY).alias("total_sales"),
                       label("month_start", "month_of_sale"))
 
 
-def dealer_units_report(sales: DataFrame, nation: str = DEFAULT_NATION) -> DataFrame:
+def dealer_units_report(sales: DataFrame, nation: str = DEFAULT_NATION,
+                        monthly: DataFrame | None = None) -> DataFrame:
     """Monthly units per dealer over all parts."""
-    agg = (sales.groupBy("dealernumber", month_start("calendardate").alias("month_start"))
-           .agg(F.sum("units").alias("total_units_sold")))
+    if monthly is not None:
+        agg = monthly.withColumnRenamed("total_units", "total_units_sold")
+    else:
+        agg = (sales.groupBy("dealernumber", month_start("calendardate").alias("month_start"))
+               .agg(F.sum("units").alias("total_units_sold")))
     return agg.select(*envelope("month_start", nation),
                       F.col("dealernumber").alias("dealer"),
                       F.col("total_units_sold").cast("long").alias("total_units_sold"),
@@ -119,9 +140,10 @@ def non_tire_sales_vs_objective(tables: DealerTables, plan: IncentivePlan = DEFA
 
 
 def objective_tier_report(tables: DealerTables, nation: str = DEFAULT_NATION,
-                          plan: IncentivePlan = DEFAULT_PLAN) -> DataFrame:
+                          plan: IncentivePlan = DEFAULT_PLAN,
+                          category_totals: DataFrame | None = None) -> DataFrame:
     """Tier 1 to 4 per dealer-month from non-tire sales against the objective."""
-    rows = non_tire_sales_vs_objective(tables, plan)
+    rows = non_tire_sales_vs_objective(tables, plan, category_totals=category_totals)
     return rows.select(*envelope("month_start", nation),
                        F.col("dealernumber").alias("dealer"),
                        label("month_start", "month_of_sale"),
@@ -131,9 +153,12 @@ def objective_tier_report(tables: DealerTables, nation: str = DEFAULT_NATION,
 
 def parts_incentive_report(tables: DealerTables, nation: str = DEFAULT_NATION,
                            plan: IncentivePlan = DEFAULT_PLAN,
-                           distinct_parts: bool = False) -> DataFrame:
+                           distinct_parts: bool = False,
+                           category_totals: DataFrame | None = None) -> DataFrame:
     """Stacked 5/6/7% commission on non-tire sales, exact and unrounded."""
-    rows = non_tire_sales_vs_objective(tables, plan, distinct_parts=distinct_parts)
+    rows = non_tire_sales_vs_objective(
+        tables, plan, distinct_parts=distinct_parts,
+        category_totals=None if distinct_parts else category_totals)
     return rows.select(*envelope("month_start", nation),
                        F.col("dealernumber").alias("dealer"),
                        label("month_start", "month_of_incentive"),
@@ -157,9 +182,10 @@ def tire_units_vs_thresholds(tables: DealerTables, plan: IncentivePlan = DEFAULT
 
 
 def tire_incentive_report(tables: DealerTables, nation: str = DEFAULT_NATION,
-                          plan: IncentivePlan = DEFAULT_PLAN) -> DataFrame:
+                          plan: IncentivePlan = DEFAULT_PLAN,
+                          category_totals: DataFrame | None = None) -> DataFrame:
     """Award of 0/100/150/250 from tire units against the three thresholds."""
-    rows = tire_units_vs_thresholds(tables, plan)
+    rows = tire_units_vs_thresholds(tables, plan, category_totals=category_totals)
     return rows.select(*envelope("month_start", nation),
                        F.col("dealernumber").alias("dealer"),
                        label("month_start", "month_of_incentive"),
@@ -172,14 +198,15 @@ def tire_incentive_report(tables: DealerTables, nation: str = DEFAULT_NATION,
 # ---------------------------------------------------------------------------
 
 def top_dealer_bonus_report(tables: DealerTables, nation: str = DEFAULT_NATION,
-                            plan: IncentivePlan = DEFAULT_PLAN) -> DataFrame:
+                            plan: IncentivePlan = DEFAULT_PLAN,
+                            category_totals: DataFrame | None = None) -> DataFrame:
     """Flat bonus for the top-n non-tire sales totals per region and month.
 
     Dense ranking: equal totals share a rank and all win.  Terminated dealers
     compete.  A dealer listed twice in the master under the same name and
     region counts its sales twice, as the pairing implies.
     """
-    cat = (dealer_month_category_totals(tables.sales, tables.parts, plan)
+    cat = (_category_totals(tables, plan, category_totals)
            .where(F.col("non_tire_pairs") > 0)
            .select("dealernumber", "month_start", "non_tire_value"))
     listings = broadcast_if_small(
@@ -202,13 +229,14 @@ def top_dealer_bonus_report(tables: DealerTables, nation: str = DEFAULT_NATION,
 
 
 def top_tire_bonus_report(tables: DealerTables, nation: str = DEFAULT_NATION,
-                          plan: IncentivePlan = DEFAULT_PLAN) -> DataFrame:
+                          plan: IncentivePlan = DEFAULT_PLAN,
+                          category_totals: DataFrame | None = None) -> DataFrame:
     """Per-unit bonus for the k dealers with most tire units per month, nationwide.
 
     Ties at the cut are broken by dealer number, ascending; a NULL total
     ranks first and earns a NULL bonus.
     """
-    cat = (dealer_month_category_totals(tables.sales, tables.parts, plan)
+    cat = (_category_totals(tables, plan, category_totals)
            .where(F.col("tire_pairs") > 0)
            .select("dealernumber", "month_start", "tire_units"))
     top = top_rows(cat, ["month_start"],
@@ -271,7 +299,8 @@ def eligibility_report(tables: DealerTables, nation: str = DEFAULT_NATION,
 # ---------------------------------------------------------------------------
 
 def incentive_statement(tables: DealerTables, plan: IncentivePlan = DEFAULT_PLAN,
-                        missing_as_zero: bool = False) -> DataFrame:
+                        missing_as_zero: bool = False,
+                        category_totals: DataFrame | None = None) -> DataFrame:
     """Every component behind each total payout row.
 
     Rows: one per eligible penetration dealer-month that has listed sales and
@@ -289,7 +318,7 @@ def incentive_statement(tables: DealerTables, plan: IncentivePlan = DEFAULT_PLAN
                 .agg(F.count(F.lit(1)).alias("eligible_pairs"),
                      F.max("region").alias("region"),
                      F.max("dealername").alias("dealername")))
-    cat = dealer_month_category_totals(tables.sales, tables.parts, plan)
+    cat = _category_totals(tables, plan, category_totals)
     monthly = (broadcast_if_small(eligible)
                .join(cat, ["dealernumber", "month_start"])
                .select("dealernumber", "month_start", "region", "dealername",
@@ -360,13 +389,22 @@ def _payout_envelope(st: DataFrame, nation: str) -> DataFrame:
 
 def total_incentive_report(tables: DealerTables, nation: str = DEFAULT_NATION,
                            plan: IncentivePlan = DEFAULT_PLAN,
-                           missing_as_zero: bool = False) -> DataFrame:
+                           missing_as_zero: bool = False,
+                           category_totals: DataFrame | None = None) -> DataFrame:
     """Total monthly payout per eligible dealer with an objective."""
-    return _payout_envelope(incentive_statement(tables, plan, missing_as_zero), nation)
+    return _payout_envelope(incentive_statement(tables, plan, missing_as_zero, category_totals),
+                            nation)
 
 
 def incentive_rollup(payouts: DataFrame, nation: str = DEFAULT_NATION) -> DataFrame:
-    """Payout rows with their region's total over all months and the national total."""
+    """Payout rows with their region's total over all months and the national total.
+
+    The payout rows (one per dealer-month and objective row) are checkpointed
+    once, so the totals and the detail rows read the same materialised rows
+    instead of recomputing the whole payout plan for each use.
+    """
+    ensure_checkpoint_dir(payouts.sparkSession)
+    payouts = payouts.checkpoint()
     rolled = attach_region_and_grand_totals(
         payouts, "dealer_region", "total_incentive",
         "total_incentive_region_wise", "total_incentive_for_nation")
@@ -379,13 +417,14 @@ def incentive_rollup(payouts: DataFrame, nation: str = DEFAULT_NATION) -> DataFr
 
 def incentive_rollup_report(tables: DealerTables, nation: str = DEFAULT_NATION,
                             plan: IncentivePlan = DEFAULT_PLAN,
-                            limit: int | None = None) -> DataFrame:
+                            limit: int | None = None,
+                            category_totals: DataFrame | None = None) -> DataFrame:
     """Each payout row with its region total and the national total.
 
     ``limit`` keeps only the first n payout rows in month, dealer and total
     order (NULL totals first) before the totals are taken.
     """
-    payouts = total_incentive_report(tables, nation, plan)
+    payouts = total_incentive_report(tables, nation, plan, category_totals=category_totals)
     if limit is not None:
         payouts = payouts.orderBy(F.asc("from_period"), F.asc("dealer_number"),
                                   F.asc_nulls_first("total_incentive")).limit(limit)
@@ -450,33 +489,72 @@ REPORTS = (
 )
 
 
+@dataclass(frozen=True)
+class SharedAggregates:
+    """Fact-table aggregates several reports start from, computed once.
+
+    ``part_monthly`` feeds the two part-level reports, ``dealer_monthly`` the
+    two dealer-level ones, and ``category_totals`` the tier, commission,
+    tire, bonus and payout reports.  Without them every report scans and
+    aggregates the fact table itself.
+    """
+
+    part_monthly: DataFrame | None = None
+    dealer_monthly: DataFrame | None = None
+    category_totals: DataFrame | None = None
+
+
+def share_aggregates(tables: DealerTables, plan: IncentivePlan = DEFAULT_PLAN) -> SharedAggregates:
+    """Compute the shared aggregates once and checkpoint them.
+
+    The checkpoints go to the cluster's checkpoint folder, so the reports
+    built on them read materialised files: the fact table is scanned three
+    times for all thirteen reports, and a lost executor never replays a scan.
+    """
+    ensure_checkpoint_dir(tables.spark)
+    return SharedAggregates(
+        part_monthly=part_monthly(tables.sales).checkpoint(),
+        dealer_monthly=dealer_monthly(tables.sales).checkpoint(),
+        category_totals=dealer_month_category_totals(tables.sales, tables.parts, plan).checkpoint())
+
+
+def _category_totals(tables: DealerTables, plan: IncentivePlan,
+                     category_totals: DataFrame | None) -> DataFrame:
+    if category_totals is not None:
+        return category_totals
+    return dealer_month_category_totals(tables.sales, tables.parts, plan)
+
+
 def build_report(name: str, tables: DealerTables, nation: str = DEFAULT_NATION,
-                 plan: IncentivePlan = DEFAULT_PLAN) -> DataFrame:
-    """One of the thirteen reports by name."""
+                 plan: IncentivePlan = DEFAULT_PLAN,
+                 shared: SharedAggregates | None = None) -> DataFrame:
+    """One of the thirteen reports by name, optionally from shared aggregates."""
+    shared = shared or SharedAggregates()
+    cat = shared.category_totals
     if name == "part_sales_report":
-        return part_sales_report(tables.sales, nation)
+        return part_sales_report(tables.sales, nation, shared.part_monthly)
     if name == "part_units_report":
-        return part_units_report(tables.sales, nation)
+        return part_units_report(tables.sales, nation, shared.part_monthly)
     if name == "dealer_sales_report":
-        return dealer_sales_report(tables.sales, nation)
+        return dealer_sales_report(tables.sales, nation, shared.dealer_monthly)
     if name == "dealer_units_report":
-        return dealer_units_report(tables.sales, nation)
+        return dealer_units_report(tables.sales, nation, shared.dealer_monthly)
     if name == "objective_tier_report":
-        return objective_tier_report(tables, nation, plan)
+        return objective_tier_report(tables, nation, plan, category_totals=cat)
     if name == "parts_incentive_report":
-        return parts_incentive_report(tables, nation, plan)
+        return parts_incentive_report(tables, nation, plan, category_totals=cat)
     if name == "top_dealer_bonus_report":
-        return top_dealer_bonus_report(tables, nation, plan)
+        return top_dealer_bonus_report(tables, nation, plan, category_totals=cat)
     if name == "tire_incentive_report":
-        return tire_incentive_report(tables, nation, plan)
+        return tire_incentive_report(tables, nation, plan, category_totals=cat)
     if name == "top_tire_bonus_report":
-        return top_tire_bonus_report(tables, nation, plan)
+        return top_tire_bonus_report(tables, nation, plan, category_totals=cat)
     if name == "eligibility_report":
         return eligibility_report(tables, nation, plan)
     if name == "total_incentive_report":
-        return total_incentive_report(tables, nation, plan)
+        return total_incentive_report(tables, nation, plan, category_totals=cat)
     if name == "incentive_rollup_report":
-        return incentive_rollup_report(tables, nation, plan)
+        return incentive_rollup_report(tables, nation, plan, category_totals=cat)
     if name == "relative_growth_report":
         return relative_growth_report(tables, nation)
     raise KeyError(name)
