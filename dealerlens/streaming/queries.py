@@ -154,21 +154,27 @@ def late_lines(sales: DataFrame, lateness_days: int = 7,
     """Lines later than the watermark of the lines loaded strictly before them.
 
     The watermark of a line is the greatest sale date among lines with an
-    earlier load time, minus the lateness.  It is computed exactly without a
-    global sort: load times are cut into hourly buckets; the running maximum
-    across buckets comes from one small per-bucket table, and the maximum
-    within a bucket from a window partitioned by bucket.
+    earlier load time, minus the lateness.  It depends only on the load
+    time, so the lines are first reduced to one row per distinct load time
+    (a partial aggregate: a bulk load of millions of lines at one instant is
+    one row).  Load times are then cut into hourly buckets: the running
+    maximum across buckets comes from a small per-bucket table, the maximum
+    within a bucket from a window over that bucket's distinct load times.
     """
-    micros = F.unix_micros("loaded_at")
-    rows = sales.withColumn("lm", micros).withColumn("bucket", F.floor(F.col("lm") / 3_600_000_000))
-    buckets = (rows.groupBy("bucket").agg(F.max("calendardate").alias("bmax"))
+    lm = F.unix_micros("loaded_at")
+    rows = sales.withColumn("lm", lm)
+    per_load = (rows.groupBy("lm").agg(F.max("calendardate").alias("lmax"))
+                .withColumn("bucket", F.floor(F.col("lm") / 3_600_000_000)))
+    buckets = (per_load.groupBy("bucket").agg(F.max("lmax").alias("bmax"))
                .withColumn("before", F.max("bmax").over(
                    Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))))
-    within = Window.partitionBy("bucket").orderBy("lm").rangeBetween(Window.unboundedPreceding, -1)
-    seen = F.greatest(F.max("calendardate").over(within), F.col("before"),
-                      F.lit(carried_max).cast("date"))
-    marked = (rows.join(broadcast_if_small(buckets.select("bucket", "before")), "bucket")
-              .withColumn("watermark", F.date_sub(seen, lateness_days)))
+    within = Window.partitionBy("bucket").orderBy("lm").rowsBetween(Window.unboundedPreceding, -1)
+    marks = (per_load.join(broadcast_if_small(buckets.select("bucket", "before")), "bucket")
+             .withColumn("watermark", F.date_sub(
+                 F.greatest(F.max("lmax").over(within), F.col("before"),
+                            F.lit(carried_max).cast("date")), lateness_days))
+             .select("lm", "watermark"))
+    marked = rows.join(marks, "lm")
     return (marked.where(F.col("calendardate") < F.col("watermark"))
             .select(*SALE_COLUMNS, "watermark"))
 
