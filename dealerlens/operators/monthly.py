@@ -50,7 +50,8 @@ def _weighted(measure: str, weight: str, as_type) -> F.Column:
 def dealer_month_category_totals(sales: DataFrame, parts: DataFrame,
                                  plan: IncentivePlan = DEFAULT_PLAN,
                                  classes: DataFrame | None = None,
-                                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                                 lookup_bound: int | None = None) -> DataFrame:
     """Per dealer (as stored) and month: category sums over sale-catalog pairs.
 
     Each sale line pairs with every catalog listing of its exact part number.
@@ -61,10 +62,13 @@ def dealer_month_category_totals(sales: DataFrame, parts: DataFrame,
 
     ``classes`` may replace the per-part listing counts, e.g. with
     :func:`part_class_flags` to count each line once per class.
+    ``lookup_bound`` is a proven bound on the per-part rows (the catalog's
+    row count) that spares the size check its own job.
     """
     counts = classes if classes is not None else part_classes(parts, plan)
     counts = broadcast_if_small(
-        counts.select("part_number", "tire_listings", "non_tire_listings"), broadcast_rows)
+        counts.select("part_number", "tire_listings", "non_tire_listings"), broadcast_rows,
+        bound=lookup_bound)
     lines = sales.select("dealernumber", "part_number", "calendardate", "value", "units")
     paired = lines.join(counts, "part_number")
     return (paired

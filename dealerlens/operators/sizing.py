@@ -17,10 +17,18 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       bound: int | None = None) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+
+    ``bound`` is an already proven upper bound on the row count (for example
+    the row count of the table ``df`` groups); when it is within
+    ``max_rows`` no counting job is needed.
+    """
     if max_rows <= 0:
         return df
+    if bound is not None and bound <= max_rows:
+        return F.broadcast(df)
     # limit() keeps the check cheap even when the side turns out to be huge.
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -128,10 +128,12 @@ def non_tire_sales_vs_objective(tables: DealerTables, plan: IncentivePlan = DEFA
     classes = part_class_flags(tables.parts, plan) if distinct_parts else None
     cat = category_totals
     if cat is None:
-        cat = dealer_month_category_totals(tables.sales, tables.parts, plan, classes=classes)
+        cat = dealer_month_category_totals(tables.sales, tables.parts, plan, classes=classes,
+                                           lookup_bound=tables.lookup_rows("part_catalog"))
     cat = cat.where(F.col("non_tire_pairs") > 0).select(
         "dealernumber", "month_start", "non_tire_value")
-    obj = broadcast_if_small(objective_counts(tables.objectives, ["sales_obj"]))
+    obj = broadcast_if_small(objective_counts(tables.objectives, ["sales_obj"]),
+                             bound=tables.lookup_rows("dealer_objectives"))
     return (join_objectives(cat, obj)
             .select("dealernumber", "month_start", "sales_obj",
                     scale_by(F.col("non_tire_value"), F.col("objective_rows"), SUM_MONEY)
@@ -171,9 +173,11 @@ def tire_units_vs_thresholds(tables: DealerTables, plan: IncentivePlan = DEFAULT
     """U and the three thresholds per dealer, month and distinct threshold texts."""
     cat = category_totals
     if cat is None:
-        cat = dealer_month_category_totals(tables.sales, tables.parts, plan)
+        cat = dealer_month_category_totals(tables.sales, tables.parts, plan,
+                                           lookup_bound=tables.lookup_rows("part_catalog"))
     cat = cat.where(F.col("tire_pairs") > 0).select("dealernumber", "month_start", "tire_units")
-    obj = broadcast_if_small(objective_counts(tables.objectives, TIRE_TEXTS))
+    obj = broadcast_if_small(objective_counts(tables.objectives, TIRE_TEXTS),
+                             bound=tables.lookup_rows("dealer_objectives"))
     return (join_objectives(cat, obj)
             .select("dealernumber", "month_start",
                     scale_by(F.col("tire_units"), F.col("objective_rows"), "long")
@@ -211,7 +215,7 @@ def top_dealer_bonus_report(tables: DealerTables, nation: str = DEFAULT_NATION,
            .select("dealernumber", "month_start", "non_tire_value"))
     listings = broadcast_if_small(
         tables.dealers.groupBy("dealernumber", "region", "dealername")
-        .agg(F.count(F.lit(1)).alias("listings")))
+        .agg(F.count(F.lit(1)).alias("listings")), bound=tables.lookup_rows("dealer_master"))
     grouped = (cat.join(listings, "dealernumber")
                .select("region", "dealernumber", "dealername", "month_start",
                        scale_by(F.col("non_tire_value"), F.col("listings"), SUM_MONEY)
@@ -255,7 +259,8 @@ def top_tire_bonus_report(tables: DealerTables, nation: str = DEFAULT_NATION,
 # ---------------------------------------------------------------------------
 
 def eligibility_pairs(penetration: DataFrame, dealers: DataFrame,
-                      plan: IncentivePlan = DEFAULT_PLAN) -> DataFrame:
+                      plan: IncentivePlan = DEFAULT_PLAN,
+                      dealers_bound: int | None = None) -> DataFrame:
     """Penetration rows paired with active master rows, with the eligibility flag.
 
     Pairs match the trimmed penetration key to the master key.  Peers are the
@@ -266,7 +271,8 @@ def eligibility_pairs(penetration: DataFrame, dealers: DataFrame,
     """
     active = broadcast_if_small(
         dealers.where(F.col("terminationdate").isNull())
-        .select(F.col("dealernumber").alias("master_dealer"), "region", "dealername"))
+        .select(F.col("dealernumber").alias("master_dealer"), "region", "dealername"),
+        bound=dealers_bound)
     pairs = penetration.join(active, trim_key(penetration["dealer"]) == active["master_dealer"])
     p = parse_penetration("penetration")
     peers = Window.partitionBy("region", "month")
@@ -283,7 +289,8 @@ def eligibility_pairs(penetration: DataFrame, dealers: DataFrame,
 def eligibility_report(tables: DealerTables, nation: str = DEFAULT_NATION,
                        plan: IncentivePlan = DEFAULT_PLAN) -> DataFrame:
     """'ELIGIBLE' or 'NOT ELIGIBLE' per active dealer's penetration row."""
-    pairs = eligibility_pairs(tables.penetration, tables.dealers, plan)
+    pairs = eligibility_pairs(tables.penetration, tables.dealers, plan,
+                              tables.lookup_rows("dealer_master"))
     return pairs.select(F.lit(nation).alias("nation"),
                         F.col("dealer"),
                         label("month_start", "month_of_penetration"),
@@ -312,7 +319,8 @@ def incentive_statement(tables: DealerTables, plan: IncentivePlan = DEFAULT_PLAN
     partitioned by month and the sales rank by region and month, which a
     month partitioning already satisfies.
     """
-    pairs = eligibility_pairs(tables.penetration, tables.dealers, plan)
+    pairs = eligibility_pairs(tables.penetration, tables.dealers, plan,
+                              tables.lookup_rows("dealer_master"))
     eligible = (pairs.where(F.col("eligible") & F.col("month_start").isNotNull())
                 .groupBy(F.col("master_dealer").alias("dealernumber"), "month_start")
                 .agg(F.count(F.lit(1)).alias("eligible_pairs"),
@@ -331,7 +339,8 @@ def incentive_statement(tables: DealerTables, plan: IncentivePlan = DEFAULT_PLAN
                    .withColumn("non_tire_sales",
                                F.coalesce("non_tire_sales", F.lit(0).cast(SUM_MONEY)))
                    .withColumn("tire_units", F.coalesce("tire_units", F.lit(0).cast("long"))))
-    obj = broadcast_if_small(tables.objectives.select("dealer", "month", *OBJECTIVE_TEXTS))
+    obj = broadcast_if_small(tables.objectives.select("dealer", "month", *OBJECTIVE_TEXTS),
+                             bound=tables.lookup_rows("dealer_objectives"))
     rows = join_objectives(monthly, obj)
     rows = (rows
             .withColumn("o", parse_objective("sales_obj"))
@@ -442,7 +451,8 @@ def active_dealer_month_sales(tables: DealerTables) -> DataFrame:
                .agg(F.sum("value").alias("total_sales")))
     active = broadcast_if_small(
         tables.dealers.where(F.col("terminationdate").isNull())
-        .groupBy("dealernumber", "region").agg(F.count(F.lit(1)).alias("listings")))
+        .groupBy("dealernumber", "region").agg(F.count(F.lit(1)).alias("listings")),
+        bound=tables.lookup_rows("dealer_master"))
     return (monthly.join(active, "dealernumber")
             .select("dealernumber", "region", "month_start",
                     scale_by(F.col("total_sales"), F.col("listings"), SUM_MONEY)
@@ -515,14 +525,15 @@ def share_aggregates(tables: DealerTables, plan: IncentivePlan = DEFAULT_PLAN) -
     return SharedAggregates(
         part_monthly=part_monthly(tables.sales).checkpoint(),
         dealer_monthly=dealer_monthly(tables.sales).checkpoint(),
-        category_totals=dealer_month_category_totals(tables.sales, tables.parts, plan).checkpoint())
+        category_totals=_category_totals(tables, plan, None).checkpoint())
 
 
 def _category_totals(tables: DealerTables, plan: IncentivePlan,
                      category_totals: DataFrame | None) -> DataFrame:
     if category_totals is not None:
         return category_totals
-    return dealer_month_category_totals(tables.sales, tables.parts, plan)
+    return dealer_month_category_totals(tables.sales, tables.parts, plan,
+                                        lookup_bound=tables.lookup_rows("part_catalog"))
 
 
 def build_report(name: str, tables: DealerTables, nation: str = DEFAULT_NATION,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +36,32 @@ class DealerTables:
     dealers: DataFrame
     objectives: DataFrame
     penetration: DataFrame
+    _rows: dict = field(default_factory=dict, compare=False, repr=False)
 
     @property
     def spark(self) -> SparkSession:
         return self.sales.sparkSession
 
+    def lookup_rows(self, name: str) -> int:
+        """Row count of one of the four lookup tables (catalog, master,
+        objectives, penetration).
+
+        The four are counted together in one job the first time any is
+        asked for.  A grouping of one table never has more rows than the
+        table, so these counts prove size bounds for the per-part, per-dealer
+        and per-objective lookups without a job of their own.
+        """
+        if not self._rows:
+            frames = {"part_catalog": self.parts, "dealer_master": self.dealers,
+                      "dealer_objectives": self.objectives,
+                      "dealer_penetration": self.penetration}
+            probe = None
+            for table, df in frames.items():
+                c = df.agg(F.count(F.lit(1)).alias("n")).withColumn("t", F.lit(table))
+                probe = c if probe is None else probe.unionByName(c)
+            self._rows.update({r["t"]: r["n"] for r in probe.collect()})
+        return self._rows[name]
+
 
 def load_tables(spark: SparkSession, tables_dir: str) -> DealerTables:
     """Lazily read the five tables from ``tables_dir``."""
