@@ -149,7 +149,7 @@ def dealer_period_sales(spark: SparkSession, tables_dir: str, dealer: str = "779
 
 def unlisted_part_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return C.unlisted_part_sales(t.sales, t.parts)
+    return C.unlisted_part_sales(t.sales, t.parts, t.lookup_rows("part_catalog"))
 
 
 def repeated_catalog_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,22 +158,24 @@ def repeated_catalog_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_objectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return C.missing_objectives(t.sales, t.objectives)
+    return C.missing_objectives(t.sales, t.objectives,
+                                t.lookup_rows("dealer_objectives"))
 
 
 def penetration_key_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return C.penetration_key_issues(t.penetration, t.dealers)
+    return C.penetration_key_issues(t.penetration, t.dealers,
+                                    t.lookup_rows("dealer_master"))
 
 
 def unknown_dealer_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return C.unknown_dealer_sales(t.sales, t.dealers)
+    return C.unknown_dealer_sales(t.sales, t.dealers, t.lookup_rows("dealer_master"))
 
 
 def sales_after_termination(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return C.sales_after_termination(t.sales, t.dealers)
+    return C.sales_after_termination(t.sales, t.dealers, t.lookup_rows("dealer_master"))
 
 
 def conflicting_objectives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,7 +194,7 @@ def dealer_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def region_month_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return A.region_month_sales(t.sales, t.dealers)
+    return A.region_month_sales(t.sales, t.dealers, t.lookup_rows("dealer_master"))
 
 
 def national_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,12 +203,13 @@ def national_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return A.category_mix_by_month(t.sales, t.parts)
+    return A.category_mix_by_month(t.sales, t.parts, t.lookup_rows("part_catalog"))
 
 
 def top_parts_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return A.top_parts_by_region(t.sales, t.dealers)
+    return A.top_parts_by_region(t.sales, t.dealers,
+                                 dealers_rows=t.lookup_rows("dealer_master"))
 
 
 def rolling_12_month_dealer_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,7 +252,8 @@ def restated_months_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def region_penetration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return A.region_penetration_stats(t.penetration, t.dealers)
+    return A.region_penetration_stats(t.penetration, t.dealers,
+                                      dealers_rows=t.lookup_rows("dealer_master"))
 
 
 def eligibility_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,7 +288,8 @@ def approx_distinct_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_sales_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return X.approx_sales_quantiles(t.sales, t.dealers)
+    return X.approx_sales_quantiles(t.sales, t.dealers,
+                                    dealers_rows=t.lookup_rows("dealer_master"))
 
 
 def approx_top_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -398,4 +403,5 @@ def streaming_load_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dealer_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return FC.dealer_sales_forecast(t.sales, t.dealers)
+    return FC.dealer_sales_forecast(t.sales, t.dealers,
+                                    dealers_rows=t.lookup_rows("dealer_master"))

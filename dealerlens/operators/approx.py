@@ -38,13 +38,13 @@ def approx_distinct_parts(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_sales_quantiles(sales: DataFrame, dealers: DataFrame,
-                           accuracy: int = 10_000) -> DataFrame:
+                           accuracy: int = 10_000, dealers_rows: int | None = None) -> DataFrame:
     """Approximate median and 90th percentile of line value per region and month.
 
     Each (line, master row) pair is one observation, so a dealer listed twice
     weighs twice.  ``n`` is exact.
     """
-    master = broadcast_if_small(dealers.select("dealernumber", "region"))
+    master = broadcast_if_small(dealers.select("dealernumber", "region"), bound=dealers_rows)
     obs = sales.where(F.col("value").isNotNull()).join(master, "dealernumber")
     return (obs.groupBy("region", month_start("calendardate").alias("month_start"))
             .agg(F.count(F.lit(1)).alias("n"),

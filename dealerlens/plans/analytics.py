@@ -43,14 +43,15 @@ def _month_index(c: str) -> F.Column:
 # Network totals
 # ---------------------------------------------------------------------------
 
-def region_month_sales(sales: DataFrame, dealers: DataFrame) -> DataFrame:
+def region_month_sales(sales: DataFrame, dealers: DataFrame,
+                       dealers_rows: int | None = None) -> DataFrame:
     """Sales value, units, selling dealers and lines per region (as stored) and month.
 
     Sale lines pair with every master row of their dealer, so a dealer
     listed twice counts twice; unknown dealers drop out.
     """
     monthly = dealer_monthly(sales)
-    master = broadcast_if_small(dealers.select("dealernumber", "region"))
+    master = broadcast_if_small(dealers.select("dealernumber", "region"), bound=dealers_rows)
     return (monthly.join(master, "dealernumber")
             .groupBy("region", "month_start")
             .agg(F.sum("total_sales").cast(SUM_MONEY).alias("total_sales"),
@@ -69,7 +70,8 @@ def national_month_totals(sales: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("value") < 0, F.lit(1))).alias("return_lines")))
 
 
-def category_mix_by_month(sales: DataFrame, parts: DataFrame) -> DataFrame:
+def category_mix_by_month(sales: DataFrame, parts: DataFrame,
+                          parts_rows: int | None = None) -> DataFrame:
     """Monthly sales by normalised category, plus 'unlisted' and 'unclassified'.
 
     A part's categories are its distinct trimmed, lower-cased categories; a
@@ -79,7 +81,7 @@ def category_mix_by_month(sales: DataFrame, parts: DataFrame) -> DataFrame:
         "part_number",
         F.coalesce(F.lower(trim_key("part_category_2")), F.lit("unclassified"))
         .alias("category")).distinct())
-    categories = broadcast_if_small(categories)
+    categories = broadcast_if_small(categories, bound=parts_rows)
     lines = sales.select("part_number", "calendardate", "value", "units")
     tagged = lines.join(categories, "part_number", "left")
     return (tagged
@@ -90,9 +92,10 @@ def category_mix_by_month(sales: DataFrame, parts: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("lines")))
 
 
-def top_parts_by_region(sales: DataFrame, dealers: DataFrame, k: int = 10) -> DataFrame:
+def top_parts_by_region(sales: DataFrame, dealers: DataFrame, k: int = 10,
+                        dealers_rows: int | None = None) -> DataFrame:
     """The k best-selling parts by value per region and month."""
-    master = broadcast_if_small(dealers.select("dealernumber", "region"))
+    master = broadcast_if_small(dealers.select("dealernumber", "region"), bound=dealers_rows)
     per_part = (sales.where(F.col("part_number").isNotNull())
                 .join(master, "dealernumber")
                 .groupBy("region", month_start("calendardate").alias("month_start"),
@@ -274,12 +277,13 @@ def restated_months_log(sales: DataFrame, grace_days: int = 5) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def region_penetration_stats(penetration: DataFrame, dealers: DataFrame,
-                             plan: IncentivePlan = DEFAULT_PLAN) -> DataFrame:
+                             plan: IncentivePlan = DEFAULT_PLAN,
+                             dealers_rows: int | None = None) -> DataFrame:
     """Per region and parsed month: reporting dealers, mean share, threshold and passers.
 
     "Above" compares exactly: ``p * valid > ratio * sum(p)``.
     """
-    pairs = eligibility_pairs(penetration, dealers, plan)
+    pairs = eligibility_pairs(penetration, dealers, plan, dealers_rows)
     grp = Window.partitionBy("region", "month_start")
     pairs = (pairs
              .withColumn("g_n", F.count("p").over(grp))
@@ -299,7 +303,8 @@ def region_penetration_stats(penetration: DataFrame, dealers: DataFrame,
 
 def eligibility_streaks(tables: DealerTables, plan: IncentivePlan = DEFAULT_PLAN) -> DataFrame:
     """Maximal runs of consecutive eligible calendar months per trimmed dealer key."""
-    pairs = eligibility_pairs(tables.penetration, tables.dealers, plan)
+    pairs = eligibility_pairs(tables.penetration, tables.dealers, plan,
+                              tables.lookup_rows("dealer_master"))
     months = (pairs.where(F.col("month_start").isNotNull())
               .groupBy(trim_key("dealer").alias("dealer"), "month_start")
               .agg(F.max("eligible").alias("eligible"))

@@ -22,9 +22,14 @@ from dealerlens.plans.reports import dealer_monthly
 FULL_MONTH_TEXT = r"^[0-9]{2} [0-9]{4}$"
 
 
-def unlisted_part_sales(sales: DataFrame, parts: DataFrame) -> DataFrame:
-    """Sale lines whose exact part number has no catalog row (NULL included)."""
-    listed = broadcast_if_small(parts.select("part_number").distinct())
+def unlisted_part_sales(sales: DataFrame, parts: DataFrame,
+                        parts_rows: int | None = None) -> DataFrame:
+    """Sale lines whose exact part number has no catalog row (NULL included).
+
+    ``parts_rows`` (the catalog's row count), when known, proves the size of
+    the broadcast key set without a counting job; likewise below.
+    """
+    listed = broadcast_if_small(parts.select("part_number").distinct(), bound=parts_rows)
     unlisted = sales.join(listed, "part_number", "left_anti")
     return (unlisted
             .groupBy("dealernumber", month_start("calendardate").alias("month_start"),
@@ -39,23 +44,26 @@ def repeated_catalog_parts(parts: DataFrame, plan: IncentivePlan = DEFAULT_PLAN)
     return _repeated_parts(parts, plan)
 
 
-def missing_objectives(sales: DataFrame, objectives: DataFrame) -> DataFrame:
+def missing_objectives(sales: DataFrame, objectives: DataFrame,
+                       objectives_rows: int | None = None) -> DataFrame:
     """Dealer-months with sales but no objective row of that dealer and 'YYYYMM'."""
     monthly = dealer_monthly(sales).withColumn("month_key", month_key("month_start"))
     keys = broadcast_if_small(objectives.select(F.col("dealer").alias("dealernumber"),
-                                                F.col("month").alias("month_key")).distinct())
+                                                F.col("month").alias("month_key")).distinct(),
+                              bound=objectives_rows)
     return (monthly.join(keys, ["dealernumber", "month_key"], "left_anti")
             .select("dealernumber", "month_start", "lines", "total_sales"))
 
 
-def penetration_key_issues(penetration: DataFrame, dealers: DataFrame) -> DataFrame:
+def penetration_key_issues(penetration: DataFrame, dealers: DataFrame,
+                           dealers_rows: int | None = None) -> DataFrame:
     """Penetration rows whose key or month needs repair or cannot be matched.
 
     Tests run in order and the first failure names the issue: 'null key',
     'unknown dealer', 'padded key', 'short month', 'bad value'.
     """
     known = broadcast_if_small(dealers.select(F.col("dealernumber").alias("known_dealer"))
-                               .distinct())
+                               .distinct(), bound=dealers_rows)
     trimmed = trim_key("dealer")
     rows = penetration.join(known, trimmed == known["known_dealer"], "left")
     p = parse_penetration("penetration")
@@ -72,9 +80,10 @@ def penetration_key_issues(penetration: DataFrame, dealers: DataFrame) -> DataFr
             .where(F.col("issue").isNotNull()))
 
 
-def unknown_dealer_sales(sales: DataFrame, dealers: DataFrame) -> DataFrame:
+def unknown_dealer_sales(sales: DataFrame, dealers: DataFrame,
+                         dealers_rows: int | None = None) -> DataFrame:
     """Sales under dealer numbers absent from the master (compared exactly)."""
-    known = broadcast_if_small(dealers.select("dealernumber").distinct())
+    known = broadcast_if_small(dealers.select("dealernumber").distinct(), bound=dealers_rows)
     return (sales.join(known, "dealernumber", "left_anti")
             .groupBy("dealernumber")
             .agg(F.count(F.lit(1)).alias("lines"),
@@ -83,14 +92,15 @@ def unknown_dealer_sales(sales: DataFrame, dealers: DataFrame) -> DataFrame:
                  F.max("calendardate").alias("last_date")))
 
 
-def sales_after_termination(sales: DataFrame, dealers: DataFrame) -> DataFrame:
+def sales_after_termination(sales: DataFrame, dealers: DataFrame,
+                            dealers_rows: int | None = None) -> DataFrame:
     """Sales dated after the latest termination of dealers terminated in every listing."""
     terminated = (dealers.groupBy("dealernumber")
                   .agg(F.max(F.col("terminationdate").isNull()).alias("any_active"),
                        F.max("terminationdate").alias("termination"))
                   .where(~F.col("any_active"))
                   .select("dealernumber", "termination"))
-    terminated = broadcast_if_small(terminated)
+    terminated = broadcast_if_small(terminated, bound=dealers_rows)
     late = (sales.join(terminated, "dealernumber")
             .where(F.col("calendardate") > F.col("termination")))
     return (late.groupBy("dealernumber", "termination")

@@ -26,14 +26,15 @@ DEFAULT_CUTOFF = dt.date(2018, 9, 1)
 
 def dealer_sales_forecast(sales: DataFrame, dealers: DataFrame,
                           cutoff: dt.date = DEFAULT_CUTOFF, horizons: int = 3,
-                          min_months: int = 12, seasonal_weight: float = 0.5) -> DataFrame:
+                          min_months: int = 12, seasonal_weight: float = 0.5,
+                          dealers_rows: int | None = None) -> DataFrame:
     """Forecast of each active dealer's monthly sales for the months after ``cutoff``."""
     cutoff = cutoff.replace(day=1)
     monthly = (dealer_monthly(sales).where(F.col("total_sales").isNotNull())
                .select("dealernumber", "month_start",
                        F.col("total_sales").cast("double").alias("sales")))
     active = broadcast_if_small(dealers.where(F.col("terminationdate").isNull())
-                                .select("dealernumber").distinct())
+                                .select("dealernumber").distinct(), bound=dealers_rows)
     history = (monthly.where(F.col("month_start") <= F.lit(cutoff))
                .join(active, "dealernumber", "left_semi"))
     recent_from = F.add_months(F.lit(cutoff), -11)
