@@ -214,6 +214,9 @@ def streaming_late_line_router(spark: SparkSession, source: str, out_dir: str,
 
 # --- incremental payout refresh --------------------------------------------------------
 
+LOG_SCHEMA = CLEAN_SCHEMA + ", batch STRING, sale_month DATE"
+
+
 def _refresh(out_dir: str, static: DealerTables):
     log_dir = os.path.join(out_dir, "log")
     table_dir = os.path.join(out_dir, "payouts")
@@ -222,14 +225,20 @@ def _refresh(out_dir: str, static: DealerTables):
         spark = batch.sparkSession
         if not batch_committed(spark, log_dir, batch_id):
             version = f"{batch_id:012d}-{store.new_version()[-12:]}"
-            batch.write.mode("errorifexists").parquet(
-                os.path.join(log_dir, "rows", f"batch={version}"))
+            (batch.withColumn("sale_month", month_start("calendardate"))
+             .write.mode("errorifexists").partitionBy("sale_month")
+             .parquet(os.path.join(log_dir, "rows", f"batch={version}")))
             store.commit(spark, log_dir, version, note=str(batch_id))
         months = [r[0] for r in batch.select(month_start("calendardate")).distinct().collect()]
         if not months:
             return
-        arrived = _committed_batches(spark, log_dir, "rows", CLEAN_SCHEMA)
-        touched = arrived.where(month_start("calendardate").isin(months))
+        # The log is partitioned by sale month, so only the touched months' files are read.
+        committed = broadcast_if_small(store.commits(spark, log_dir)
+                                       .select(F.col("version").alias("batch")))
+        touched = (spark.read.schema(LOG_SCHEMA).parquet(os.path.join(log_dir, "rows"))
+                   .where(F.col("sale_month").isin(months))
+                   .join(committed, "batch", "left_semi")
+                   .select(*SALE_COLUMNS))
         tables = DealerTables(touched, static.parts, static.dealers, static.objectives,
                               static.penetration)
         U.run_payout_months(tables, table_dir, months)
