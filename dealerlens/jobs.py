@@ -25,6 +25,7 @@ from dealerlens.plans import checks as C
 from dealerlens.plans import forecast as FC
 from dealerlens.plans import reports as R
 from dealerlens.plans import runs as U
+from dealerlens.plans import segments as SG
 from dealerlens.session import fresh_output_dir
 from dealerlens.sources import export as E
 from dealerlens.sources import ingest as I
@@ -405,3 +406,7 @@ def dealer_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return FC.dealer_sales_forecast(t.sales, t.dealers,
                                     dealers_rows=t.lookup_rows("dealer_master"))
+
+
+def dealer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SG.dealer_segments(_t(spark, tables_dir))
