@@ -68,17 +68,19 @@ def session_time_zone(spark: SparkSession) -> str:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide scratch folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage and is only read.  When
-    it is unset (a local session, as in tests) a fresh private folder is
-    created and registered, so that ``DataFrame.checkpoint`` and the jobs'
-    default output folders work.
+    On a cluster this setting points at storage that all executors share, and
+    it is only read.  A local session may leave it unset: it then gets a
+    private temporary folder, the same one until the session ends.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="dealerlens-")
-        spark.conf.set("spark.checkpoint.dir", current)
-        spark.sparkContext.setCheckpointDir(current)
-    return current.rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        return folder.rstrip("/")
+    context = spark.sparkContext
+    if not context.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="dealerlens-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
