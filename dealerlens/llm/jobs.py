@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerlens.llm import decontamination, line_runs, packing, quality_rules, simhash
+from dealerlens.llm import (
+    decontamination,
+    line_runs,
+    main_text,
+    packing,
+    quality_model,
+    quality_rules,
+    simhash,
+    web_archive,
+)
+from dealerlens.session import fresh_output_dir
 from dealerlens.sources.tables import table_path
 
 
@@ -49,3 +59,23 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and keep-or-drop verdict of every document."""
     return quality_rules.judge(_table(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of good quality of every document; a quarter of the ids is held out."""
+    found = quality_model.score_documents(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"),
+        held_out=F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+    return found.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives every page in a new folder and lists what the archives hold."""
+    out = fresh_output_dir(spark, "web-archives")
+    files = web_archive.write_archives(_table(spark, tables_dir, "pages"), out)
+    return web_archive.read_archives(files).drop("url", "payload")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(_table(spark, tables_dir, "pages"))
