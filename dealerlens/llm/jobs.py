@@ -17,6 +17,8 @@ from dealerlens.llm import (
     packing,
     quality_model,
     quality_rules,
+    repeated_bytes,
+    repeated_passages,
     simhash,
     web_archive,
 )
@@ -79,3 +81,17 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract_main_text(_table(spark, tables_dir, "pages"))
+
+
+def unrepeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of earlier documents."""
+    found = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed",
+                        F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def unrepeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without byte strings found elsewhere."""
+    found = repeated_bytes.remove_repeated_bytes(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                        F.sha2("kept", 256).alias("kept_sha256"))
