@@ -41,10 +41,6 @@ def month_key(d: Column | str) -> Column:
     return F.date_format(col_of(d), "yyyyMM")
 
 
-def shift_months(d: Column | str, months: int) -> Column:
-    return F.add_months(col_of(d), months)
-
-
 def _first_of_month(year: Column, month: Column, valid: Column) -> Column:
     ok = valid & (month >= 1) & (month <= 12)
     return F.when(ok, F.make_date(year, month, F.lit(1)))
@@ -81,11 +77,6 @@ def utc_wall_clock(ts: Column | str, session_tz: str) -> Column:
     return F.convert_timezone(F.lit(session_tz), F.lit("UTC"), local)
 
 
-def utc_date(ts: Column | str, session_tz: str) -> Column:
-    """The UTC calendar date of an instant."""
-    return F.to_date(utc_wall_clock(ts, session_tz))
-
-
 def midnight(d: Column | str) -> Column:
     """00:00 of a date, as TIMESTAMP_NTZ (to compare with UTC wall clocks)."""
     return col_of(d).cast("timestamp_ntz")

@@ -4,7 +4,8 @@ The objectives and penetration sources deliver figures as text: padded with
 blanks, sometimes empty, 'N/A' or NULL.  A figure is read only when its
 trimmed text is a plain decimal number (optional sign, digits, optional
 point); anything else becomes NULL rather than an error, so one bad row
-cannot fail a whole report.
+cannot fail a whole report.  A number too large for its type is an error: read
+as NULL it would silently change who is paid.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from dealerlens.functions.dates import col_of
 DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 
 OBJECTIVE_TYPE = DecimalType(24, 13)
-PENETRATION_TYPE = DecimalType(21, 18)
+PENETRATION_TYPE = DecimalType(26, 18)
 
 
 def trim_key(c: Column | str) -> Column:
@@ -36,7 +37,7 @@ def is_decimal_text(c: Column | str) -> Column:
 def parse_decimal(c: Column | str, dtype: DecimalType = OBJECTIVE_TYPE) -> Column:
     """Trimmed text read as a decimal, or NULL when it is not a number."""
     t = trim_key(c)
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(dtype))
+    return F.when(t.rlike(DECIMAL_TEXT), t.cast(dtype))
 
 
 def parse_objective(c: Column | str) -> Column:
@@ -45,5 +46,5 @@ def parse_objective(c: Column | str) -> Column:
 
 
 def parse_penetration(c: Column | str) -> Column:
-    """A penetration share as DECIMAL(21,18)."""
+    """A penetration share as DECIMAL(26,18)."""
     return parse_decimal(c, PENETRATION_TYPE)

@@ -12,13 +12,13 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dealerlens.operators import approx as X
 from dealerlens.operators.catalog import part_classes as _part_classes
 from dealerlens.operators.monthly import dealer_month_category_totals as _category_totals
+from dealerlens.operators.envelope import DEFAULT_NATION
 from dealerlens.operators.versions import sales_latest_version as _latest
 from dealerlens.plans import analytics as A
 from dealerlens.plans import checks as C
@@ -31,7 +31,7 @@ from dealerlens.sources import export as E
 from dealerlens.sources import ingest as I
 from dealerlens.sources import layout as L
 from dealerlens.sources.tables import dealer_period_sales as _period_sales
-from dealerlens.sources.tables import load_tables, table_path
+from dealerlens.sources.tables import catalog_prefix, load_tables, table_path
 from dealerlens.streaming import queries as S
 
 
@@ -41,27 +41,38 @@ def _t(spark: SparkSession, tables_dir: str):
 
 # --- the thirteen monthly reports -------------------------------------------
 
-def _exported(report: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Publish the report as CSV (header, ISO dates) and return it."""
-    E.export_csv(report, fresh_output_dir(spark, name))
-    return report
+def _exported(report: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    """Publish the report as CSV (header, ISO dates) and return the written rows.
 
+    ``out_dir`` is where users look for the files; without one they go to a new
+    folder under the session's shared folder.
+    """
+    spark = report.sparkSession
+    path = E.export_csv(report, out_dir or fresh_output_dir(spark, name))
+    return E.typed(E.read_csv_text(spark, path, report.columns), report)
 
-def part_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _exported(R.part_sales_report(_t(spark, tables_dir).sales), spark, "part_sales_report")
 
+def part_sales_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      nation: str = DEFAULT_NATION) -> DataFrame:
+    return _exported(R.part_sales_report(_t(spark, tables_dir).sales, nation), out_dir,
+                     "part_sales_report")
 
-def part_units_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _exported(R.part_units_report(_t(spark, tables_dir).sales), spark, "part_units_report")
 
+def part_units_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      nation: str = DEFAULT_NATION) -> DataFrame:
+    return _exported(R.part_units_report(_t(spark, tables_dir).sales, nation), out_dir,
+                     "part_units_report")
 
-def dealer_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _exported(R.dealer_sales_report(_t(spark, tables_dir).sales), spark,
+
+def dealer_sales_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        nation: str = DEFAULT_NATION) -> DataFrame:
+    return _exported(R.dealer_sales_report(_t(spark, tables_dir).sales, nation), out_dir,
                      "dealer_sales_report")
 
 
-def dealer_units_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _exported(R.dealer_units_report(_t(spark, tables_dir).sales), spark,
+def dealer_units_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        nation: str = DEFAULT_NATION) -> DataFrame:
+    return _exported(R.dealer_units_report(_t(spark, tables_dir).sales, nation), out_dir,
                      "dealer_units_report")
 
 
@@ -338,8 +349,7 @@ def join_key_layout(spark: SparkSession, tables_dir: str, buckets: int = 16) ->
 
 
 def table_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tag = os.path.basename(fresh_output_dir(spark, "stats"))[-12:]
-    return L.table_statistics(spark, tables_dir, prefix=f"stats_{tag}_")
+    return L.table_statistics(spark, tables_dir, prefix=catalog_prefix(tables_dir))
 
 
 def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,8 +359,16 @@ def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- operational runs -----------------------------------------------------------
 
-def monthly_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return U.monthly_report_run(_t(spark, tables_dir), fresh_output_dir(spark, "monthly_report_run"))
+def monthly_report_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       nation: str = DEFAULT_NATION) -> DataFrame:
+    """Given the same ``out_dir`` again, the run goes on where it stopped."""
+    return U.monthly_report_run(_t(spark, tables_dir),
+                                out_dir or fresh_output_dir(spark, "monthly_report_run"), nation)
+
+
+def plain_report_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return U.plain_report_run(_t(spark, tables_dir),
+                              out_dir or fresh_output_dir(spark, "plain_report_run"))
 
 
 def incentive_history_table(spark: SparkSession, tables_dir: str) -> DataFrame:

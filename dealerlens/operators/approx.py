@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dealerlens.functions.dates import month_start
 from dealerlens.operators.sizing import broadcast_if_small
+from dealerlens.session import ensure_checkpoint_dir
 from dealerlens.sources.schemas import SALE_COLUMNS
 
 _UNIT = float(1 << 53)
@@ -67,52 +68,29 @@ def heavy_hitter_parts(sales: DataFrame, share: float = 0.01) -> DataFrame:
 
 def stratified_sample(sales: DataFrame, fraction: float = 0.01, seed: int = 42,
                       strata: tuple[str, ...] = ("dealernumber", "stratum_month"),
-                      sub_ranges: int = 256) -> DataFrame:
+                      sub_ranges: int = 1024) -> DataFrame:
     """A repeatable sample of about ``fraction`` of each dealer-month, at least one row each.
 
     Each stratum of n rows keeps its k = max(1, round(fraction*n)) rows with
-    the smallest hash-derived number u.  Nothing ranks a whole stratum (one
-    dealer may hold a third of all lines):
-
-    1. rows are pre-filtered to u below a per-stratum cut that keeps k plus
-       six standard deviations of candidates;
-    2. the candidate range is split into ``sub_ranges`` equal u-ranges whose
-       sizes come from a small aggregate; all ranges below the one holding
-       the k-th candidate are taken whole, the ranges above are dropped, and
-       only that one boundary range is ranked;
-    3. a stratum whose pre-filter kept fewer than k rows (vanishingly rare)
-       takes its whole u-range as candidates, so the result is always exact.
+    the smallest hash-derived number u.  No task ranks a whole stratum, of
+    which one may hold a third of all lines: u is cut into ``sub_ranges`` equal
+    ranges, and the rows of each are counted first.  The ranges before the one
+    that holds the k-th row are taken whole, and only that one is ranked.
     """
-    cols = list(SALE_COLUMNS)
-    keys = list(strata)
+    ensure_checkpoint_dir(sales.sparkSession)
+    cols, keys = list(SALE_COLUMNS), list(strata)
     rows = (sales.withColumn("stratum_month", month_start("calendardate"))
-            .withColumn("u", uniform_from_hash(seed, *[F.col(c) for c in cols])))
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    k = F.greatest(F.lit(1), F.round(F.lit(fraction) * F.col("n"))).cast("long")
-    sizes = (sizes.withColumn("k", k)
-             .withColumn("cut", F.least(F.lit(1.0), (F.col("k") + 6 * F.sqrt(F.col("k")) + 6)
-                                        / F.col("n"))))
-    got = (rows.join(broadcast_if_small(sizes.select(*keys, "cut")), keys)
-           .where(F.col("u") < F.col("cut")).groupBy(*keys).agg(F.count(F.lit(1)).alias("got")))
-    short = F.coalesce(F.col("got"), F.lit(0)) < F.col("k")
-    sizes = (sizes.join(got, keys, "left")
-             .withColumn("cut", F.when(short, F.lit(1.0)).otherwise(F.col("cut")))
-             .select(*keys, "k", "cut"))
-    sizes = broadcast_if_small(sizes)
-    candidates = (rows.join(sizes, keys).where(F.col("u") < F.col("cut"))
-                  .withColumn("sub", F.least(F.floor(F.col("u") / F.col("cut") * sub_ranges),
-                                             F.lit(sub_ranges - 1)).cast("int")))
-    per_sub = candidates.groupBy(*keys, "sub").agg(F.count(F.lit(1)).alias("m"))
-    upto = Window.partitionBy(*keys).orderBy("sub").rowsBetween(Window.unboundedPreceding, 0)
-    per_sub = (per_sub.join(sizes.select(*keys, "k"), keys)
-               .withColumn("through", F.sum("m").over(upto))
-               .withColumn("before", F.col("through") - F.col("m"))
-               .where(F.col("before") < F.col("k"))
-               .select(*keys, "sub", "before", (F.col("through") <= F.col("k")).alias("whole")))
-    chosen = candidates.join(broadcast_if_small(per_sub), keys + ["sub"])
-    whole = chosen.where(F.col("whole"))
+            .withColumn("u", uniform_from_hash(seed, *[F.col(c) for c in cols]))
+            .withColumn("sub", F.floor(F.col("u") * sub_ranges).cast("int")))
+    stratum = Window.partitionBy(*keys)
+    upto = stratum.orderBy("sub").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = (rows.groupBy(*keys, "sub").agg(F.count(F.lit(1)).alias("m"))
+              .withColumn("k", F.greatest(F.lit(1), F.round(
+                  F.lit(fraction) * F.sum("m").over(stratum))).cast("long"))
+              .withColumn("before", F.sum("m").over(upto) - F.col("m"))
+              .where(F.col("before") < F.col("k"))
+              .select(*keys, "sub", "k", "before").checkpoint())
     order = Window.partitionBy(*keys, "sub").orderBy("u", *cols)
-    edge = (chosen.where(~F.col("whole"))
+    return (rows.join(broadcast_if_small(ranges), [*keys, "sub"])
             .withColumn("pick", F.row_number().over(order))
-            .where(F.col("before") + F.col("pick") <= F.col("k")))
-    return whole.select(*cols).unionByName(edge.select(*cols))
+            .where(F.col("before") + F.col("pick") <= F.col("k")).select(*cols))

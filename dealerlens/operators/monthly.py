@@ -28,20 +28,6 @@ from dealerlens.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_sma
 SUM_MONEY = DecimalType(26, 2)
 
 
-def with_month(df: DataFrame, date_col: str = "calendardate",
-               name: str = "month_start") -> DataFrame:
-    return df.withColumn(name, month_start(date_col))
-
-
-def monthly_totals(sales: DataFrame, keys: list[str]) -> DataFrame:
-    """Sum of value and units and the line count per ``keys`` and month."""
-    return (sales
-            .groupBy(*keys, month_start("calendardate").alias("month_start"))
-            .agg(F.sum("value").alias("total_sales"),
-                 F.sum("units").alias("total_units"),
-                 F.count(F.lit(1)).alias("lines")))
-
-
 def _weighted(measure: str, weight: str, as_type) -> F.Column:
     w = F.col(weight)
     return F.sum(F.when(w > 0, F.col(measure).cast(as_type) * w.cast("int")))

@@ -26,11 +26,9 @@ def latest_versions(sales: DataFrame, with_versions: bool = False) -> DataFrame:
     aggs = [F.max_by(F.struct(*PAYLOAD), "loaded_at").alias("row")]
     if with_versions:
         aggs.append(F.countDistinct("loaded_at").alias("versions"))
-        # The distinct count aggregates by (sale_id, loaded_at) and then by
-        # sale_id; partitioning by sale_id up front serves both with a single
-        # shuffle of the lines instead of two.
-        sales = sales.repartition("sale_id")
-    latest = sales.groupBy("sale_id").agg(*aggs)
+    # Few lines share a sale_id, so combining them before the shuffle would sort
+    # the whole table for nothing.
+    latest = sales.repartition("sale_id").groupBy("sale_id").agg(*aggs)
     cols = ["sale_id"] + [F.col(f"row.{c}").alias(c) for c in PAYLOAD]
     if with_versions:
         cols.append("versions")

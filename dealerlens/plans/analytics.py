@@ -184,25 +184,26 @@ def sales_anomaly_flags(sales: DataFrame, min_other_months: int = 6,
                         z_limit: float = 3.0) -> DataFrame:
     """Dealer-months far outside the dealer's other months (leave-one-out z-score).
 
-    The mean and sample deviation of the *other* months follow from the
-    dealer's count, mean and centred sum of squares, so each dealer-month
-    needs one window pass over its dealer instead of a self-join.
+    Sums and sums of squares of the dealer's cents are exact decimals, so the
+    other months' deviation is right however far apart the amounts lie, and
+    equal months have exactly none.
     """
     monthly = dealer_monthly(sales).where(F.col("total_sales").isNotNull())
     dealer = Window.partitionBy("dealernumber")
-    t = F.col("total_sales").cast("double")
-    stats = (monthly
-             .withColumn("n", F.count(F.lit(1)).over(dealer))
-             .withColumn("m", F.avg(t).over(dealer))
-             .withColumn("d", t - F.col("m"))
-             .withColumn("d2", F.sum(F.col("d") * F.col("d")).over(dealer)))
-    others = F.col("n") - 1
-    mean = (F.col("n") * F.col("m") - t) / others
-    ss = F.col("d2") - F.col("d") * F.col("d") * F.col("n") / others
-    sd = F.sqrt(F.greatest(ss, F.lit(0.0)) / (others - 1))
-    out = (stats.where(others >= min_other_months)
-           .withColumn("mean", mean).withColumn("sd", sd)
-           .withColumn("z", (t - F.col("mean")) / F.col("sd")))
+    exact = "decimal(18,0)"
+    x = F.col("cents")
+    stats = (monthly.withColumn("cents", (F.col("total_sales") * 100).cast(exact))
+             .withColumn("others", (F.count(F.lit(1)).over(dealer) - 1).cast("decimal(9,0)"))
+             .withColumn("rest", (F.sum(x).over(dealer) - x).cast(exact))
+             .withColumn("squares", F.sum(x * x).over(dealer) - x * x)
+             .where(F.col("others") >= min_other_months))
+    n = F.col("others")
+    spread = (n * F.col("squares") - F.col("rest") * F.col("rest")).cast("double")
+    out = (stats.withColumn("mean", F.col("rest").cast("double") / n.cast("double") / 100)
+           .withColumn("sd", F.sqrt(spread / (n * (n - 1)).cast("double")) / 100)
+           .where("sd > 0")
+           .withColumn("z", (n * x - F.col("rest")).cast("double") / n.cast("double") / 100
+                       / F.col("sd")))
     return (out.where((F.col("sd") > 0) & (F.abs(F.col("z")) > z_limit))
             .select("dealernumber", "month_start", "total_sales", "mean", "sd", "z"))
 

@@ -278,7 +278,7 @@ def eligibility_pairs(penetration: DataFrame, dealers: DataFrame,
     peers = Window.partitionBy("region", "month")
     pairs = (pairs.withColumn("p", p)
              .withColumn("peer_n", F.count("p").over(peers))
-             .withColumn("peer_sum", F.sum("p").over(peers)))
+             .withColumn("peer_sum", F.sum("p").over(peers).cast("decimal(36,18)")))
     eligible = (F.col("p") * F.col("peer_n").cast("int")
                 > dec(plan.eligibility_ratio) * F.col("peer_sum"))
     return (pairs

@@ -27,6 +27,7 @@ from dealerlens.functions.rules import DEFAULT_PLAN, IncentivePlan
 from dealerlens.operators.monthly import dealer_month_category_totals
 from dealerlens.operators.sizing import broadcast_if_small
 from dealerlens.plans.reports import dealer_monthly
+from dealerlens.session import ensure_checkpoint_dir
 from dealerlens.sources.tables import DealerTables
 
 FEATURES = ["level", "seasonality", "tire_share"]
@@ -73,7 +74,8 @@ def _fit(profiles: DataFrame, k: int, seed: int):
 def dealer_segments(tables: DealerTables, k: int = 4, seed: int = 11,
                     plan: IncentivePlan = DEFAULT_PLAN) -> DataFrame:
     """Segment number (0..k-1) per dealer, with its profile and standardised features."""
-    profiles = dealer_profiles(tables, plan)
+    ensure_checkpoint_dir(tables.spark)
+    profiles = dealer_profiles(tables, plan).checkpoint()  # clustering reads them many times
     scored = _fit(profiles, k, seed).transform(profiles)
     return scored.select("dealernumber", F.col("segment").cast("int").alias("segment"),
                          *FEATURES, "months",

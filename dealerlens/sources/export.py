@@ -10,7 +10,7 @@ commas, quotes or line breaks are quoted with inner quotes doubled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,11 +43,20 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    (as_text(df).write.mode("errorifexists")
+def write_csv(df: DataFrame, path: str) -> int:
+    """Write ``df`` as CSV files with a header; returns the number of rows."""
+    counted = Observation()
+    (as_text(df).observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
      .option("header", True).option("escape", '"').option("encoding", "UTF-8")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
+    return counted.get["rows"]
+
+
+def typed(text: DataFrame, like: DataFrame) -> DataFrame:
+    """Rows read back as text, in the types of the report that they come from."""
+    return text.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
+                         for f in like.schema.fields])
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -68,9 +77,7 @@ def export_csv(report: DataFrame, out_dir: str) -> str:
     version (see :mod:`dealerlens.sources.store`).
     """
     spark = report.sparkSession
-    columns = report.columns
-    return store.publish(spark, out_dir, lambda p: write_csv(report, p),
-                         count=lambda p: read_csv_text(spark, p, columns).count())
+    return store.publish(spark, out_dir, lambda p: write_csv(report, p))
 
 
 def read_export(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:

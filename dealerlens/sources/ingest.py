@@ -45,12 +45,6 @@ def sales_quarantine(sales: DataFrame) -> DataFrame:
             .select(*SALE_COLUMNS, "reason"))
 
 
-def curated_sales(sales: DataFrame) -> DataFrame:
-    """Current versions that pass validation, with their sale month."""
-    return (current_with_reason(sales).where(F.col("reason").isNull())
-            .select(*SALE_COLUMNS, month_start("calendardate").alias("sale_month")))
-
-
 def sales_ingest(sales: DataFrame, out_dir: str) -> DataFrame:
     """Write the curated sale lines and their quarantine; return the curated table.
 

@@ -96,7 +96,8 @@ def join_key_layout(tables: DealerTables, out_dir: str, buckets: int = 16,
     written = []
     for name, df in frames.items():
         qualified = f"{database}.{prefix}{name}" if database else f"{prefix}{name}"
-        (df.write.mode("overwrite")
+        # One task for each bucket, so that a bucket is one sorted file.
+        (df.repartition(buckets, *BUCKET_COLUMNS[name]).write.mode("overwrite")
          .bucketBy(buckets, *BUCKET_COLUMNS[name])
          .sortBy(*JOIN_KEYS[name])
          .option("path", os.path.join(out_dir, name, version))

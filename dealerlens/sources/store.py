@@ -68,16 +68,14 @@ def current_path(spark: SparkSession, out_dir: str) -> str | None:
     return None if last is None else version_path(out_dir, last["version"])
 
 
-def publish(spark: SparkSession, out_dir: str, write: Callable[[str], None],
-            count: Callable[[str], int] | None = None, note: str | None = None) -> str:
+def publish(spark: SparkSession, out_dir: str, write: Callable[[str], int | None],
+            note: str | None = None) -> str:
     """Write a new version with ``write(path)`` and commit it; returns its folder.
 
-    ``count(path)``, when given, counts what was written (by reading it back)
-    and is stored in the marker.
+    What ``write`` returns, the number of rows or nothing, goes into the marker.
     """
     version = new_version()
     path = version_path(out_dir, version)
-    write(path)
-    rows = count(path) if count is not None else None
+    rows = write(path)
     commit(spark, out_dir, version, rows, note)
     return path

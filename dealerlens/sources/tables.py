@@ -9,6 +9,7 @@ column pruning into the Parquet scan.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 from dataclasses import dataclass, field
 
@@ -27,6 +28,11 @@ def scan_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def catalog_prefix(tables_dir: str) -> str:
+    """What the catalog names of the tables in ``tables_dir`` begin with."""
+    return f"tables_{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}_"
+
+
 @dataclass(frozen=True)
 class DealerTables:
     """The five input tables of one dealer network."""
@@ -64,8 +70,16 @@ class DealerTables:
 
 
 def load_tables(spark: SparkSession, tables_dir: str) -> DealerTables:
-    """Lazily read the five tables from ``tables_dir``."""
+    """Lazily read the five tables from ``tables_dir``.
+
+    Tables whose statistics were collected are read through the catalog, which
+    hands these to the planner; the files are the same.
+    """
     def read(name: str) -> DataFrame:
+        analysed = catalog_prefix(tables_dir) + name
+        if spark.catalog.tableExists(analysed):
+            spark.catalog.refreshTable(analysed)
+            return spark.table(analysed)
         return scan_table(spark, name, table_path(tables_dir, name))
 
     return DealerTables(

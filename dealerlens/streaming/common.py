@@ -54,11 +54,19 @@ def sale_block(col: str = "sale_id") -> F.Column:
 
 
 def sales_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Sale lines arriving as Parquet files under ``path`` (a file or a folder)."""
+    """Sale lines arriving as Parquet files in the folder ``path``, each read once.
+
+    ``path`` may also be a single file; streams watch folders, so its folder
+    is watched for that name.
+    """
     reader = spark.readStream.schema(DEALER_SALES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path.rstrip("/") + "{,/*}")
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(place).isFile():
+        return reader.option("pathGlobFilter", place.getName()).parquet(place.getParent().toString())
+    return reader.parquet(path)
 
 
 def versioned_lines(stream: DataFrame) -> DataFrame:

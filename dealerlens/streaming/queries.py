@@ -149,33 +149,39 @@ def clean_sink_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- late line router ----------------------------------------------------------------
 
+MARKS_SCHEMA = "calendardate DATE, first_load LONG"
+
+
+def first_loads(sales: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """When the first line of each sale date was loaded; one row per date."""
+    own = sales.select("calendardate", F.unix_micros("loaded_at").alias("first_load"))
+    own = own if earlier is None else own.unionByName(earlier)
+    return own.groupBy("calendardate").agg(F.min("first_load").alias("first_load"))
+
+
 def late_lines(sales: DataFrame, lateness_days: int = 7,
-               carried_max: dt.date | None = None) -> DataFrame:
+               marks: DataFrame | None = None) -> DataFrame:
     """Lines later than the watermark of the lines loaded strictly before them.
 
     The watermark of a line is the greatest sale date among lines with an
-    earlier load time, minus the lateness.  It depends only on the load
-    time, so the lines are first reduced to one row per distinct load time
-    (a partial aggregate: a bulk load of millions of lines at one instant is
-    one row).  Load times are then cut into hourly buckets: the running
-    maximum across buckets comes from a small per-bucket table, the maximum
-    within a bucket from a window over that bucket's distinct load times.
+    earlier load time, minus the lateness.  It can only move when a later
+    sale date turns up for the first time, so ``marks`` (the first load of
+    each sale date, by default taken from ``sales``) says all there is to
+    know, in one row per calendar day.  A line is late if some date far enough
+    after its own was loaded before it; late lines then look up the greatest.
     """
-    lm = F.unix_micros("loaded_at")
-    rows = sales.withColumn("lm", lm)
-    per_load = (rows.groupBy("lm").agg(F.max("calendardate").alias("lmax"))
-                .withColumn("bucket", F.floor(F.col("lm") / 3_600_000_000)))
-    buckets = (per_load.groupBy("bucket").agg(F.max("lmax").alias("bmax"))
-               .withColumn("before", F.max("bmax").over(
-                   Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))))
-    within = Window.partitionBy("bucket").orderBy("lm").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (per_load.join(broadcast_if_small(buckets.select("bucket", "before")), "bucket")
-             .withColumn("watermark", F.date_sub(
-                 F.greatest(F.max("lmax").over(within), F.col("before"),
-                            F.lit(carried_max).cast("date")), lateness_days))
-             .select("lm", "watermark"))
-    marked = rows.join(marks, "lm")
-    return (marked.where(F.col("calendardate") < F.col("watermark"))
+    marks = first_loads(sales) if marks is None else marks
+    later = Window.orderBy(F.unix_date("calendardate")).rangeBetween(
+        lateness_days + 1, Window.unboundedFollowing)
+    limits = marks.select(F.col("calendardate").alias("day"),
+                          F.min("first_load").over(later).alias("late_from"))
+    days = marks.agg(F.collect_list(F.struct("first_load", "calendardate"))).scalar()
+    load = F.unix_micros("loaded_at")
+    seen = F.transform(F.filter("days", lambda d: d["first_load"] < load), lambda d: d["calendardate"])
+    return (sales.join(F.broadcast(limits), F.col("calendardate") == F.col("day"))
+            .where(load > F.col("late_from"))
+            .withColumn("days", days)
+            .withColumn("watermark", F.date_sub(F.array_max(seen), lateness_days))
             .select(*SALE_COLUMNS, "watermark"))
 
 
@@ -188,13 +194,14 @@ def _late_router(out_dir: str, lateness_days: int):
         if batch_committed(spark, out_dir, batch_id):
             return
         last = store.latest_commit(spark, out_dir)
-        carried = dt.date.fromisoformat(last["note"]) if last is not None and last["note"] else None
+        known = None if last is None else spark.read.schema(MARKS_SCHEMA).parquet(
+            os.path.join(out_dir, "marks", last["version"]))
         version = f"{batch_id:012d}-{store.new_version()[-12:]}"
-        (late_lines(batch, lateness_days, carried)
+        kept = os.path.join(out_dir, "marks", version)
+        first_loads(batch, known).coalesce(1).write.mode("errorifexists").parquet(kept)
+        (late_lines(batch, lateness_days, spark.read.schema(MARKS_SCHEMA).parquet(kept))
          .write.mode("errorifexists").parquet(os.path.join(out_dir, "late", f"batch={version}")))
-        top = batch.agg(F.max("calendardate")).first()[0]
-        mark = max(d for d in (carried, top) if d is not None) if (carried or top) else None
-        store.commit(spark, out_dir, version, note=mark.isoformat() if mark else "")
+        store.commit(spark, out_dir, version, note=str(batch_id))
     return sink
 
 
@@ -203,8 +210,9 @@ def streaming_late_line_router(spark: SparkSession, source: str, out_dir: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Write lines arriving behind the sale-date watermark to a side table.
 
-    Files are expected to arrive in load order; the watermark carried between
-    batches is committed with each batch, so a restart resumes from it.
+    Files are expected to arrive in load order.  The first load of every sale
+    date is stored with each batch, so a restart resumes from it, and it makes
+    no difference where lines of equal load time are cut into batches.
     """
     checkpoint, sink = job_dirs(out_dir)
     stream = sales_stream(spark, source, max_files_per_trigger)
@@ -360,8 +368,3 @@ def streaming_load_monitor(spark: SparkSession, source: str, out_dir: str,
     run_to_end(agg.writeStream.outputMode("complete")
                .foreachBatch(snapshot_sink(sink, _monitor_result)), checkpoint)
     return read_snapshot(spark, sink, MONITOR_SCHEMA)
-
-
-def report_from_tables(tables: DealerTables) -> DataFrame:
-    """The batch total payout report the refresh job converges to."""
-    return R.total_incentive_report(tables)

@@ -1,4 +1,4 @@
-"""The thirteen monthly reports against their reference SQL."""
+"""Monthly reports against their reference SQL, where they have one."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from dealerlens.sql import reference_sql
 from tests.helpers import assert_same_rows, duck, duck_rows, spark_rows
 
 
-@pytest.mark.parametrize("name", R.REPORTS)
+@pytest.mark.parametrize("name", [n for n in R.REPORTS if reference_sql(n)])
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_report_matches_reference_sql(spark, name, folder, request):
     tables_dir = request.getfixturevalue(folder)

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from dealerlens.plans.reports import total_incentive_report
 from dealerlens.sources.tables import load_tables
 from dealerlens.sql import reference_sql
 from dealerlens.streaming import queries as S
@@ -31,15 +32,10 @@ def shuffled_pieces(path, n, seed=3):
 
 
 def load_ordered_pieces(path, n):
-    """Pieces in load order, cut only between distinct load times."""
+    """Pieces in load order; lines of equal load time may fall into two pieces."""
     table = pq.read_table(path)
     order = np.argsort(pc.cast(table["loaded_at"], "int64").to_numpy(), kind="stable")
-    loads = pc.cast(table["loaded_at"], "int64").to_numpy()[order]
-    cuts = [len(order) * k // n for k in range(1, n)]
-    cuts = [c for c in cuts if 0 < c < len(order)]
-    cuts = [c for c in (next((j for j in range(c, len(order)) if loads[j] != loads[j - 1]), None)
-                        for c in cuts) if c is not None]
-    return table, np.split(order, sorted(set(cuts)))
+    return table, np.array_split(order, n)
 
 
 @pytest.fixture()
@@ -105,4 +101,26 @@ def test_incentive_refresh_converges_to_the_batch_report(spark, sf0001, source_d
     static = load_tables(spark, sf0001)
     got = S.streaming_incentive_refresh(spark, source_dir, static, scratch_dir,
                                         max_files_per_trigger=1)
-    assert_same_rows(spark_rows(got), _expected(sf0001, "streaming_incentive_refresh"))
+    assert_same_rows(spark_rows(got), spark_rows(total_incentive_report(static)))
+
+
+def test_lines_of_equal_load_time_in_two_batches(spark, source_dir, scratch_dir):
+    # Made up for the test: two lines loaded at once, and one loaded later.
+    rows = [(1, "2018-03-20", 5), (2, "2018-03-01", 5), (3, "2018-03-01", 6)]
+    sales = spark.createDataFrame(rows, "sale_id long, day string, second int").selectExpr(
+        "sale_id", "'7' AS dealernumber", "'p' AS part_number", "date(day) AS calendardate",
+        "CAST(1 AS DECIMAL(16,2)) AS value", "1 AS units",
+        "timestamp_seconds(second) AS loaded_at")
+    for i in (1, 2, 3):
+        sales.where(f"sale_id = {i}").coalesce(1).write.mode("append").parquet(source_dir)
+    got = S.streaming_late_line_router(spark, source_dir, scratch_dir, max_files_per_trigger=1)
+    assert [(r.sale_id, str(r.watermark)) for r in got.collect()] == [(3, "2018-03-13")]
+
+
+def test_a_folder_of_files_is_read_once(spark, sf0001, source_dir, scratch_dir):
+    table, pieces = shuffled_pieces(os.path.join(sf0001, "dealer_sales.parquet"), 3)
+    _write_files(table, pieces, source_dir)
+    for i, source in enumerate([source_dir, os.path.join(sf0001, "dealer_sales.parquet")]):
+        out = os.path.join(scratch_dir, str(i))
+        bad = S.streaming_sales_quarantine(spark, source, out)
+        assert bad.count() + S.clean_sink_rows(spark, out).count() == table.num_rows
