@@ -45,6 +45,8 @@ LENGTH = 200
 ANCHOR_BYTES = 100
 #: Leading bytes that suffixes are sorted by in bulk, a multiple of 8.
 SHALLOW_BYTES = 16
+#: Different texts with one anchor that are sorted together; more are dealt out.
+SORTED_TEXTS = 1000
 
 STRETCH = np.dtype([("hash", "<u8"), ("text", "<u8"), ("key", "<i8"), ("start", "<i4"), ("count", "<i4")])
 RANGE = np.dtype([("start", "<i4"), ("count", "<i4")])
@@ -105,25 +107,42 @@ def stretches(texts: list[bytes], key: np.ndarray, length: int, anchor: int) ->
 
 
 def sort_stretches(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Masks of the stretches found elsewhere as a whole, and of those still open.
+    """Which stretches are found elsewhere as a whole, and which are still open.
 
-    Open are stretches that share their anchor with a different text; of equal
-    ones the first stands for all.
+    The first result is a mask.  The second counts the different texts with
+    the stretch's anchor; it is 0 if there is no other, and for all but the
+    first of equal stretches, which stands for them.
     """
     order = np.lexsort((rows["text"], rows["hash"]))
     own = rows[order]
-    if not len(own):
-        return np.zeros(0, bool), np.zeros(0, bool)
-    new_hash = np.r_[True, own["hash"][1:] != own["hash"][:-1]]
-    new_text = new_hash | np.r_[True, own["text"][1:] != own["text"][:-1]]
-    again = ~new_text | np.r_[~new_text[1:], False]
-    group = np.cumsum(new_hash) - 1
-    several = np.bincount(group[new_text])[group] > 1
-    whole, still = np.zeros(len(rows), bool), np.zeros(len(rows), bool)
-    whole[order], still[order] = again, new_text & several
+    whole, still = np.zeros(len(rows), bool), np.zeros(len(rows), np.int64)
+    if len(own):
+        new_hash = np.r_[True, own["hash"][1:] != own["hash"][:-1]]
+        new_text = new_hash | np.r_[True, own["text"][1:] != own["text"][:-1]]
+        group = np.cumsum(new_hash) - 1
+        texts = np.bincount(group[new_text])[group]
+        whole[order] = ~new_text | np.r_[~new_text[1:], False]
+        still[order] = np.where(new_text & (texts > 1), texts, 0)
     return whole, still
 
 
+def single_strings(texts: list[bytes], key: np.ndarray, places: np.ndarray,
+                   length: int) -> np.ndarray:
+    """A stretch of its own for each string that begins in ``places``."""
+    parts = []
+    for t, k, own in zip(texts, key, places, strict=True):
+        data = np.frombuffer(t, np.uint8)
+        open_ = np.frombuffer(b"".join(own), OPEN)
+        at = np.concatenate([np.arange(a, a + n) for a, n in zip(open_["start"], open_["count"],
+                                                                strict=True)])
+        out = np.ones(len(at), STRETCH)
+        out["hash"] = rolling(data, length, 0x9E3779B97F4A7C15)[at]
+        out["text"] = rolling(data, length, 0xC2B2AE3D27D4EB4F)[at]
+        out["key"], out["start"] = k, at
+        parts.append(out)
+    return np.concatenate(parts)
+
+
 def blind_trie(suffixes: list[bytes]) -> list[int]:
     """For each of ``suffixes``, all of one length, the number of the first equal one.
 
@@ -200,7 +219,8 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, own in blocks(batches):
-            found = stretches(texts, own["key"], length, anchor_bytes)
+            found = (single_strings(texts, own["key"], own["places"], length) if "places" in own
+                     else stretches(texts, own["key"], length, anchor_bytes))
             whole, _ = sort_stretches(found)
             one = np.zeros(len(found), bool)
             one[np.unique(found[["hash", "text"]], return_index=True)[1]] = True
@@ -208,14 +228,17 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own, judged in gathered(batches, STRETCH, buckets):
-            whole, still = (np.ones(len(own), bool), None) if judged else sort_stretches(own)
-            for mask, kind, state in ((whole, RANGE, "whole"), (still, OPEN, "open")):
-                if mask is not None and mask.any():
-                    chosen = np.empty(int(mask.sum()), kind)
-                    for name in kind.names:
-                        chosen[name] = own[name][mask]
-                    found = by_document(own["key"][mask], chosen)
-                    yield found.append_column("state", pa.array([state] * found.num_rows))
+            whole, still = sort_stretches(own)
+            if judged:
+                whole[:], still[:] = True, 0
+            many = still > SORTED_TEXTS
+            for mask, kind, state in ((whole, RANGE, "whole"), (many, OPEN, "many"),
+                                      ((still > 0) & ~many, OPEN, "open")):
+                chosen = np.empty(int(mask.sum()), kind)
+                for name in kind.names:
+                    chosen[name] = own[name][mask]
+                found = by_document(own["key"][mask], chosen)
+                yield found.append_column("state", pa.array([state] * found.num_rows, pa.string()))
 
     def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, own in blocks(batches):
@@ -248,11 +271,15 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         if held:
             yield judge(held)
 
-    compared = exchanged(sources.mapInArrow(cut_up, MOVED)).mapInArrow(
-        compare, FOUND + ", state string").checkpoint()
-    still = collected(compared.where("state = 'open'"))
-    sorted_ends = exchanged(sources.join(still, "key").mapInArrow(ends, ENDS)).mapInArrow(sort, FOUND)
-    gone = collected(compared.where("state = 'whole'").select("key", "places").unionByName(sorted_ends))
+    def compared(texts: DataFrame) -> DataFrame:
+        return exchanged(texts.mapInArrow(cut_up, MOVED)).mapInArrow(compare, FOUND + ", state string")
+
+    first = compared(sources).checkpoint()
+    still, many = (collected(first.where(F.col("state") == s)) for s in ("open", "many"))
+    found = (first.unionByName(compared(sources.join(many, "key"))).where("state = 'whole'")
+             .select("key", "places").unionByName(
+                 exchanged(sources.join(still, "key").mapInArrow(ends, ENDS)).mapInArrow(sort, FOUND)))
+    gone = collected(found)
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(texts: pd.Series, copies: pd.Series, places: pd.Series) -> pd.DataFrame:
