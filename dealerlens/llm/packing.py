@@ -30,7 +30,7 @@ WINDOW = 2048
 END_OF_TEXT = 1
 
 #: Words whose ids a worker remembers at most; then it starts afresh.
-WORD_CACHE = 600_000
+WORD_CACHE = 1_500_000
 #: Bytes of token ids that one output batch holds, roughly.
 BATCH_BYTES = 16_000_000
 
