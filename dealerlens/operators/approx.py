@@ -4,9 +4,8 @@
   sketches merged map-side, so a hot dealer-month costs one sketch per task.
 * Quantiles use Spark's mergeable quantile summaries (``percentile_approx``)
   with a rank error of ``1/accuracy`` of the group size.
-* Heavy hitters are exact per-month counts from a partial-then-final
-  aggregate; memory is bounded by the aggregate's spilling hash map, and the
-  counts carry no estimation error at all.
+* Heavy hitters come from frequent-item sketches (``approx_top_k``), one per
+  month and task, so memory doesn't grow with the number of parts.
 * Sampling draws a uniform pseudo-random number per row from a hash of the
   row and a seed, so the same seed and input give the same rows on any
   cluster layout.
@@ -53,17 +52,22 @@ def approx_sales_quantiles(sales: DataFrame, dealers: DataFrame,
                  F.percentile_approx("value", 0.9, accuracy).alias("p90")))
 
 
-def heavy_hitter_parts(sales: DataFrame, share: float = 0.01) -> DataFrame:
-    """Parts making up at least ``share`` of a month's lines with a part number."""
-    lines = sales.where(F.col("part_number").isNotNull()).select(
-        "part_number", month_start("calendardate").alias("month_start"))
-    per_part = lines.groupBy("month_start", "part_number").agg(
-        F.count(F.lit(1)).alias("est_lines"))
-    per_month = broadcast_if_small(
-        lines.groupBy("month_start").agg(F.count(F.lit(1)).alias("n")))
-    return (per_part.join(per_month, "month_start")
-            .where(F.col("est_lines") >= F.lit(share) * F.col("n"))
-            .select("month_start", "part_number", "est_lines", "n"))
+def heavy_hitter_parts(sales: DataFrame, share: float = 0.01,
+                       tracked: int = 10_000) -> DataFrame:
+    """Parts making up at least ``share`` of a month's lines with a part number.
+
+    ``est_lines`` is never too low, and too high by at most ``3.5 / tracked``
+    of the month's lines, ``n``.
+    """
+    most = int(1.1 / share) + 1
+    return (sales.where(F.col("part_number").isNotNull())
+            .groupBy(month_start("calendardate").alias("month_start"))
+            .agg(F.expr(f"approx_top_k(part_number, {most}, {tracked})").alias("top"),
+                 F.count(F.lit(1)).alias("n"))
+            .select("month_start", F.explode("top").alias("part"), "n")
+            .select("month_start", F.col("part.item").alias("part_number"),
+                    F.least("part.count", "n").alias("est_lines"), "n")
+            .where(F.col("est_lines") >= F.lit(share) * F.col("n")))
 
 
 def stratified_sample(sales: DataFrame, fraction: float = 0.01, seed: int = 42,

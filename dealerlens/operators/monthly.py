@@ -16,7 +16,7 @@ a skewed shuffle partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -69,6 +69,19 @@ def dealer_month_category_totals(sales: DataFrame, parts: DataFrame,
                  F.sum("tire_listings").cast("long").alias("tire_pairs")))
 
 
+def with_prior_year(dealer_months: DataFrame, measure: str, prior: str) -> DataFrame:
+    """Adds ``prior``, the dealer's ``measure`` twelve months before, and ``has_prior``.
+
+    ``dealer_months`` has one row per dealer and month.  Months may be missing,
+    so the window goes by the month's number and not by rows.
+    """
+    number = 12 * F.year("month_start") + F.month("month_start")
+    year_before = Window.partitionBy("dealernumber").orderBy(number).rangeBetween(-12, -12)
+    return dealer_months.withColumns({
+        prior: F.max(measure).over(year_before),
+        "has_prior": F.count(F.lit(1)).over(year_before) > 0})
+
+
 def objective_counts(objectives: DataFrame, text_cols: list[str]) -> DataFrame:
     """Objective rows counted per dealer, month text and the given text columns.
 

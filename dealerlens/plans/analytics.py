@@ -18,7 +18,7 @@ from dealerlens.functions.dates import midnight, month_start, utc_wall_clock
 from dealerlens.functions.numbers import trim_key
 from dealerlens.functions.rules import (DEFAULT_PLAN, PAYOUT_TYPE, IncentivePlan,
                                         attainment_tier, dec, stacked_commission)
-from dealerlens.operators.monthly import SUM_MONEY
+from dealerlens.operators.monthly import SUM_MONEY, with_prior_year
 from dealerlens.operators.ranking import top_rows
 from dealerlens.operators.sizing import broadcast_if_small
 from dealerlens.operators.versions import latest_versions
@@ -151,19 +151,15 @@ def dealer_month_calendar(sales: DataFrame, dealers: DataFrame) -> DataFrame:
 
 
 def dealer_units_growth(sales: DataFrame) -> DataFrame:
-    """Year-over-year growth in units per dealer and month (self-join on month + 12)."""
-    monthly = dealer_monthly(sales).select("dealernumber", "month_start",
-                                           F.col("total_units").alias("units"))
-    prior = monthly.select(F.col("dealernumber").alias("p_dealer"),
-                           F.add_months("month_start", 12).alias("p_month"),
-                           F.col("units").alias("prior_units"))
-    joined = monthly.join(prior, (monthly["dealernumber"] == prior["p_dealer"])
-                          & (monthly["month_start"] == prior["p_month"]), "left")
+    """Year-over-year growth in units per dealer and month."""
+    monthly = with_prior_year(
+        dealer_monthly(sales).select("dealernumber", "month_start", F.col("total_units").alias("units")),
+        "units", "prior_units")
     growth = F.when(F.col("prior_units").isNotNull() & (F.col("prior_units") != 0),
                     (F.col("units") - F.col("prior_units")).cast("double")
                     / F.col("prior_units").cast("double"))
-    return joined.select("dealernumber", "month_start", "units", "prior_units",
-                         growth.alias("growth"))
+    return monthly.select("dealernumber", "month_start", "units", "prior_units",
+                          growth.alias("growth"))
 
 
 def dealer_sales_national_rank(sales: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ from dealerlens.functions.rules import (DEFAULT_PLAN, IncentivePlan, attainment_
 from dealerlens.operators.catalog import part_class_flags
 from dealerlens.operators.envelope import DEFAULT_NATION, envelope, label
 from dealerlens.operators.monthly import (SUM_MONEY, dealer_month_category_totals,
-                                          join_objectives, objective_counts, scale_by)
+                                          join_objectives, objective_counts, scale_by,
+                                          with_prior_year)
 from dealerlens.operators.ranking import (attach_region_and_grand_totals, top_dense_rank,
                                           top_rows)
 from dealerlens.operators.sizing import broadcast_if_small
@@ -444,37 +445,37 @@ def incentive_rollup_report(tables: DealerTables, nation: str = DEFAULT_NATION,
 # Year-over-year growth
 # ---------------------------------------------------------------------------
 
-def active_dealer_month_sales(tables: DealerTables) -> DataFrame:
-    """T per dealer, region and month over pairs of sale lines and active master rows."""
-    monthly = (tables.sales
-               .groupBy("dealernumber", month_start("calendardate").alias("month_start"))
-               .agg(F.sum("value").alias("total_sales")))
-    active = broadcast_if_small(
-        tables.dealers.where(F.col("terminationdate").isNull())
-        .groupBy("dealernumber", "region").agg(F.count(F.lit(1)).alias("listings")),
-        bound=tables.lookup_rows("dealer_master"))
-    return (monthly.join(active, "dealernumber")
-            .select("dealernumber", "region", "month_start",
-                    scale_by(F.col("total_sales"), F.col("listings"), SUM_MONEY)
-                    .alias("total_sales")))
-
-
 def relative_growth_report(tables: DealerTables, nation: str = DEFAULT_NATION,
                            how: str = "inner") -> DataFrame:
     """Dealer and region year-over-year growth and their ratio ``rsd``.
 
-    The prior year is found by a self-join on dealer and month + 12, never by
-    row offset, because months can be missing.  ``how="left"`` keeps dealer
-    months without a prior year (growth 0).
+    The prior year is looked up on dealer-month totals, before these meet the
+    dealer's active listings, so the sale lines are read once.  A dealer with
+    several listings pairs each of this year with each of the prior year.
+    ``how="left"`` keeps dealer months without a prior year (growth 0).
     """
-    cur = active_dealer_month_sales(tables)
-    prior = cur.select(F.col("dealernumber").alias("p_dealer"),
-                       F.add_months("month_start", 12).alias("p_month"),
-                       F.col("total_sales").alias("prior_sales"))
-    pairs = (cur.join(prior, (cur["dealernumber"] == prior["p_dealer"])
-                      & (cur["month_start"] == prior["p_month"]), how)
-             .drop("p_dealer", "p_month")
-             .where(F.col("region").isNotNull()))
+    monthly = with_prior_year(
+        tables.sales.groupBy("dealernumber", month_start("calendardate").alias("month_start"))
+        .agg(F.sum("value").alias("total_sales")), "total_sales", "prior_sales")
+    if how == "inner":
+        monthly = monthly.where("has_prior")
+    regions = (tables.dealers.where(F.col("terminationdate").isNull())
+               .groupBy("dealernumber", "region").agg(F.count(F.lit(1)).alias("listings")))
+    active = broadcast_if_small(
+        regions.groupBy("dealernumber").agg(
+            F.collect_list(F.struct("region", "listings")).alias("now"),
+            F.collect_list("listings").alias("before")),
+        bound=tables.lookup_rows("dealer_master"))
+    pairs = (monthly.join(active, "dealernumber")
+             .withColumn("before", F.explode(
+                 F.when(F.col("has_prior"), F.col("before")).otherwise(F.array(F.lit(1)))))
+             .withColumn("now", F.explode("now"))
+             .where(F.col("now.region").isNotNull())
+             .select("dealernumber", "month_start", "now.region",
+                     scale_by(F.col("total_sales"), F.col("now.listings"), SUM_MONEY)
+                     .alias("total_sales"),
+                     scale_by(F.col("prior_sales"), F.col("before"), SUM_MONEY)
+                     .alias("prior_sales")))
     region = Window.partitionBy("region", "month_start")
     pairs = (pairs
              .withColumn("dealer_yoy", growth_rate(F.col("total_sales"), F.col("prior_sales")))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from dealerlens.operators import approx as X
+from dealerlens.plans import analytics as A
 from dealerlens.plans import reports as R
 from dealerlens.sources.tables import load_tables
 
@@ -48,3 +50,12 @@ def test_payout_windows_share_one_exchange(tables):
     plan = executed_plan(R.total_incentive_report(tables))
     windows = plan.split("Window [row_number()")[1]
     assert windows.count("Exchange hashpartitioning(month_start") == 1
+
+
+@pytest.mark.parametrize("build", [
+    R.relative_growth_report, lambda t: A.dealer_units_growth(t.sales),
+    lambda t: X.heavy_hitter_parts(t.sales)])
+def test_sale_lines_are_scanned_once(tables, build):
+    scans = [line for line in executed_plan(build(tables)).splitlines()
+             if "FileScan parquet" in line and "calendardate" in line]
+    assert len(scans) == 1
