@@ -25,8 +25,10 @@ WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-#: Rows of the sample on which costs and rejections are estimated.
-SAMPLE_ROWS = 2000
+#: The sample on which costs and rejections are estimated: its rows, and the
+#: characters of its longest text.
+SAMPLE_ROWS = 1000
+SAMPLE_CHARS = 20_000
 
 
 @dataclass(frozen=True)
@@ -112,26 +114,26 @@ def default_rules(measure: dict[str, Column], text: Column) -> list[Rule]:
     ]
 
 
-def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS,
+def order_rules(texts: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS,
                 fraction: float = 0.05) -> list[Rule]:
     """``rules`` by estimated rejections per second of run time, best first.
 
-    The estimate reads at most ``sample_rows`` rows, taken at random from the
-    first partitions.  It steers the cost only: on an empty sample the given
-    order stays.
+    ``texts`` has one column, which the rules name.  The estimate fetches at
+    most ``sample_rows`` texts of at most ``SAMPLE_CHARS`` characters, taken at
+    random from as many partitions as that needs, and no rule runs on others.
+    It steers the cost only: on an empty sample the given order stays.
     """
-    sample = docs.sample(fraction, seed=7).limit(sample_rows).persist()
-    try:
-        if not sample.count():
-            return list(rules)
-        rank = {}
-        for rule in rules:
-            began = time.perf_counter()
-            rejected = sample.agg(F.sum(rule.fails.cast("int"))).first()[0] or 0
-            rank[rule.name] = rejected / (time.perf_counter() - began)
-        return sorted(rules, key=lambda r: -rank[r.name])
-    finally:
-        sample.unpersist()
+    short = F.coalesce(F.length(texts.columns[0]), F.lit(0)) <= SAMPLE_CHARS
+    rows = texts.sample(fraction, seed=7).where(short).limit(sample_rows).collect()
+    if not rows:
+        return list(rules)
+    sample = texts.sparkSession.createDataFrame(rows, texts.schema)
+    rank = {}
+    for rule in rules:
+        began = time.perf_counter()
+        rejected = sample.agg(F.sum(rule.fails.cast("int"))).first()[0]
+        rank[rule.name] = rejected / (time.perf_counter() - began)
+    return sorted(rules, key=lambda r: -rank[r.name])
 
 
 def first_broken(rules: Sequence[Rule]) -> Column:
@@ -149,8 +151,8 @@ def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     judged one by one, so repeated rows share their verdict, and extra
     columns pass through whatever their names.
     """
-    rules = default_rules(measures(docs[text]), docs[text])
-    return docs.where(first_broken(order_rules(docs, rules)).isNull())
+    rules = default_rules(measures(F.col(text)), F.col(text))
+    return docs.where(first_broken(order_rules(docs.select(text), rules)).isNull())
 
 
 def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -161,12 +163,12 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
     or is NULL.  A NULL text counts as empty.
     """
     rows = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
-    measured = rows.withColumns(measures(F.col("text")))
-    columns = {name: F.col(name) for name in measures(F.col("text"))}
-    base, more = (r := default_rules(columns, F.col("text")))[:2], r[2:]
-    order = order_rules(measured, more)
-    return (measured
+    own = measures(F.col("text"))
+    order = [r.name for r in order_rules(rows.select("text"), default_rules(own, F.col("text"))[2:])]
+    base, more = (r := default_rules({name: F.col(name) for name in own}, F.col("text")))[:2], r[2:]
+    return (rows.withColumns(own)
             .withColumn("base_failed", base[0].fails | base[1].fails)
-            .withColumn("broken_rule", first_broken([*base, *order]))
+            .withColumn("broken_rule", first_broken(
+                [*base, *sorted(more, key=lambda r: order.index(r.name))]))
             .withColumn("kept", F.col("broken_rule").isNull())
             .drop("text"))
