@@ -82,6 +82,16 @@ def test_line_runs_equal_plain_search(spark, min_lines):
     assert [r.text for r in found.orderBy("doc_id").collect()] == expected
 
 
+def test_single_lines_count_from_five_words_on(spark):
+    passage = " ".join(WORDS[:70])
+    rows = [(1, f"one\n{passage}\ntwo"), (2, f"three\n {passage}\nfour"), (3, passage),
+            (4, "a b c d e\nfive\na b c d"), (5, "a b c d\nsix\na b c d e\nseven\na b c d e")]
+    found = line_runs.remove_repeated_runs(frame(spark, rows)).where("n_lines_removed > 0")
+    assert [(r.doc_id, r.text, r.n_lines_removed, r.n_runs_removed)
+            for r in found.orderBy("doc_id").collect()] == [
+        (2, "three\nfour", 1, 1), (3, "", 1, 1), (5, "a b c d\nsix\nseven", 2, 2)]
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     # Made up for the test: a question and variants of it.
     asked = ("A train leaves Paris at 9 with 120 guests and stops for 15 minutes before "
