@@ -1,10 +1,9 @@
 """Benchmark questions found in documents, also with other numbers or names.
 
 Texts are reduced to templates: numbers, units and names become typed
-placeholders.  Windows of template words are hashed and joined: all windows
-of the benchmark, and of a document those that start at a multiple of the
-window's length.  A shared template of ``MIN_SHARED`` words always holds one
-of these.  Each hit lines a benchmark item up with a place in a document.
+placeholders.  All windows of template words are hashed, of the benchmark and
+of the documents, and joined, so ``WINDOW_WORDS`` equal words in a row are found
+wherever they stand.  Each hit lines a benchmark item up with a place in a document.
 There the item counts as leaked if enough template words agree and if the
 placeholders were filled consistently, so that each value in the item always
 stands for the same value in the document.
@@ -21,8 +20,9 @@ from dealerlens.llm.words import let, words
 from dealerlens.operators.sizing import broadcast_if_small
 from dealerlens.session import ensure_checkpoint_dir
 
+#: An overlap is found if so many of its words are in a row.
 WINDOW_WORDS = 6
-#: The shortest template overlap that counts, and is certain to be found.
+#: The shortest template overlap that counts; its words needn't be in a row.
 MIN_SHARED = 2 * WINDOW_WORDS - 1
 #: An overlap this long counts even if it is less than half of the item.
 LONG_SHARED = 25
@@ -43,13 +43,11 @@ def template(text: Column) -> Column:
     return F.lower(text)
 
 
-def _windows(tokens: Column, step: int) -> Column:
-    """Hash and start of the windows of ``tokens`` that begin at multiples of ``step``."""
+def _windows(tokens: Column) -> Column:
+    """Hashes of the windows of ``tokens``, by their start."""
     return let(tokens, lambda w: F.transform(
-        F.filter(F.sequence(F.lit(0), F.greatest(F.size(w) - WINDOW_WORDS, F.lit(0)), F.lit(step)),
-                 lambda i: i + WINDOW_WORDS <= F.size(w)),
-        lambda i: F.struct(F.xxhash64(F.slice(w, i + 1, WINDOW_WORDS)).alias("hash"),
-                           i.alias("start"))))
+        F.slice(w, 1, F.greatest(F.size(w) - (WINDOW_WORDS - 1), F.lit(0))),
+        lambda _, i: F.xxhash64(F.slice(w, i + 1, WINDOW_WORDS))))
 
 
 def _overlap(item: Column, doc: Column) -> Column:
@@ -85,10 +83,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: s
     items = benchmark.select(
         benchmark[item_id].alias("item_id"), words(benchmark[item_text]).alias("words"),
         words(template(benchmark[item_text])).alias("template")).distinct()
-    item_windows = items.select(F.xxhash64("item_id", "words").alias("item"), F.explode(
-        _windows(F.col("template"), 1)).alias("w")).select("item", "w.hash", F.col("w.start").alias("at"))
-    hits = (own.select("key", F.explode(_windows(words(template(F.col("text"))), WINDOW_WORDS))
-                       .alias("w")).select("key", "w.*")
+    item_windows = items.select(F.xxhash64("item_id", "words").alias("item"), F.posexplode(
+        _windows(F.col("template"))).alias("at", "hash"))
+    hits = (own.select("key", F.posexplode(_windows(words(template(F.col("text")))))
+                       .alias("start", "hash"))
             .join(broadcast_if_small(item_windows), "hash")
             .select("key", "item", (F.col("start") - F.col("at")).alias("shift"))
             .distinct().checkpoint())

@@ -109,3 +109,16 @@ def test_leaks_with_other_numbers_and_names(spark):
     left = decontamination.without_leaks(frame(spark, rows), benchmark)
     assert sorted(r.doc_id for r in left.collect()) == [3, 4, 5, 6, 7]
     assert decontamination.without_leaks(frame(spark, rows), benchmark.limit(0)).count() == len(rows)
+
+
+def test_leaks_are_found_at_every_offset(spark):
+    # Made up for the test: a question, and the same with another name and other numbers.
+    asked = ("Tom has 3 apples and 4 pears. Tom eats 2 of them each day. "
+             "Tom then buys 5 more. How many are left?")
+    other = ("Ann has 6 apples and 9 pears. Ann eats 7 of them each day. "
+             "Ann then buys 8 more. How many are left?")
+    rows = [(i, " ".join([*WORDS[:i], other, *WORDS[50:60]])) for i in range(6)]
+    benchmark = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    found = decontamination.leaks(frame(spark, rows), benchmark)
+    assert sorted((r.key.id, r.item_ids, r.shared_words) for r in found.collect()) == [
+        (i, [1], 20) for i in range(6)]
