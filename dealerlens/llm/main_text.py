@@ -9,6 +9,10 @@ and so on.  The element with most points is the article's container; an
 ``article`` or ``main`` element around it takes its place.  Siblings with a
 fair share of the points belong to the article too.  All text of the chosen
 elements is kept, whatever its length.
+
+Without an ``article`` or ``main`` element nothing shows where the article ends.
+Then the other parts of the page are kept as well, however short, unless they
+are mostly links.
 """
 
 from __future__ import annotations
@@ -116,6 +120,31 @@ def _blocks(html: str) -> list[tuple[Element, str, float]]:
     return [b for b in found if not b[0].cut]
 
 
+def _beside(best: Element, blocks: list[tuple[Element, str, float]]) -> list[bool]:
+    """Whether each block is in a part of the page beside ``best`` that holds text.
+
+    A part is all that branches off at one place from the elements around
+    ``best``.  It is left out if it is mostly links, or just a bare word outside
+    of any paragraph, like the label of a control.
+    """
+    around, up = {best}, best.up
+    while up:
+        around.add(up)
+        up = up.up
+    parts: dict[Element | int, tuple[float, bool]] = {}
+    places: list[Element | int] = []
+    for number, (element, text, links) in enumerate(blocks):
+        top = element
+        while top not in around and top.up not in around:
+            top = top.up
+        place = number if top in around else top
+        own, prose = parts.get(place, (0.0, False))
+        parts[place] = (own + len(text) * (0.5 - links),
+                        prose or element.name in PARAGRAPHS or not text.isalnum())
+        places.append(place)
+    return [parts[place][0] >= 0 and parts[place][1] for place in places]
+
+
 def main_text(html: str | None) -> str:
     """The blocks of the page's article, with an empty line between them."""
     blocks = _blocks(html or "")
@@ -147,7 +176,9 @@ def main_text(html: str | None) -> str:
             element = element.up
         return element is not None
 
-    return "\n\n".join(text for element, text, _ in blocks if kept(element))
+    beside = [False] * len(blocks) if around else _beside(best, blocks)
+    return "\n\n".join(text for (element, text, _), also in zip(blocks, beside, strict=True)
+                       if also or kept(element))
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url",

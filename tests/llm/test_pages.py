@@ -32,6 +32,18 @@ def test_pages_without_article_elements():
     assert main_text.main_text(body) == "\n\n".join(["T", " ".join(STORY.split()), "End."])
 
 
+def test_short_parts_of_pages_without_article_elements():
+    once = " ".join(STORY.split())
+    links = "<div><a href=/a>More, and more</a> <a href=/b>Even more</a></div>"
+    first, last = f"<h2>Flood</h2><p>{STORY}</p><p>{STORY}</p>", "<h2>After</h2><p>It fell.</p>"
+    for name in ("div", "section"):
+        for inner in ("", "<div>"):
+            page = (f"<body><div><{name}>{inner}{first}{inner.replace('<', '</')}</{name}>{links}"
+                    f"<{name}>{last}</{name}><{name}>The end.</{name}></div><nav>Home page</nav></body>")
+            assert main_text.main_text(page) == "\n\n".join(
+                ["Flood", once, once, "After", "It fell.", "The end."])
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "plain words"), (4, "<p>open <b"), (4, "<p>open <b"),
              (None, "<script>never closed"), (6, "<!-- " + "x" * 90000), (7, "<p>" * 3000 + "deep")]
