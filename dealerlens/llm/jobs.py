@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerlens.llm import (
+    centroids,
     decontamination,
     line_runs,
     main_text,
@@ -95,3 +96,8 @@ def unrepeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = repeated_bytes.remove_repeated_bytes(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def centroid_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding after three rounds around 16 centroids."""
+    return centroids.cluster_vectors(_table(spark, tables_dir, "embeddings"))
