@@ -2,6 +2,8 @@
 
 Only elements that shape the layout become nodes of the tree.  Elements that
 never hold an article (menus, footers, forms, scripts ...) are cut off first.
+So are those that a class or id marks as such, unless they hold the article:
+themes also mark what is around it.
 Each paragraph then passes points to the elements around it: one for being
 there, one for each comma and up to three for its length, less the share of
 it that is link text.  Its parent gets all of them, the element above half,
@@ -34,16 +36,26 @@ CONTAINERS = {"html", "body", "article", "main", "section", "div", "ul", "ol", "
               "thead", "tbody", "tfoot", "tr", "figure", "details", "center", "fieldset"}
 #: Elements that are cut off with all they hold.
 CUT = {"head", "nav", "aside", "footer", "form", "button", "select", "menu", "dialog", "object"}
-#: Words in a class or id, or a role, that mark such parts of a page.
-CUT_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "advertising", "banner",
-             "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent",
-             "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "menu", "modal",
-             "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pager",
-             "pagination", "popup", "promo", "promoted", "related", "replies", "search", "share",
-             "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar",
-             "widget"}
+#: Names in a class, id or role that mark such parts of a page.
+CUT_WORDS = {"banner", "breadcrumb", "breadcrumbs", "complementary", "consent", "contentinfo",
+             "cookie", "cookies", "footer", "gdpr", "menu", "modal", "nav", "navbar", "navigation",
+             "newsletter", "notice", "notices", "pager", "pagination", "popup", "related", "search",
+             "share", "sharing", "sidebar", "social", "subscribe", "toolbar", "widget"}
+#: Of these, also single paragraphs of an article are cut.
+ADVERTS = {"ad", "ads", "advert", "advertisement", "adverts", "advertising", "promo", "promoted",
+           "sponsor", "sponsored"}
+#: Readers' comments go however long they are.
+COMMENTS = {"comment", "comments", "disqus", "replies"}
 #: Of the same kind, but inside an article they hold its heading.
 CUT_OUTSIDE = {"header", "masthead"}
+#: Names that may stand beside those above.  With any other, as in ``has-sidebar``
+#: or ``related-work``, a name says something else.
+PLAIN_WORDS = {"area", "article", "articles", "aside", "bar", "block", "body", "bottom", "box", "button",
+               "buttons", "card", "col", "column", "container", "content", "group", "inner", "item",
+               "items", "left", "link", "links", "list", "main", "media", "page", "panel", "post",
+               "posts", "right", "row", "section", "side", "signup", "site", "slot", "text", "thread",
+               "top", "unit", "wrap", "wrapper"}
+MARKED = CUT_WORDS | ADVERTS | COMMENTS
 
 TAG = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*(?:(?<=/)>|>.*?(?:</(?P=raw)\s*>|\Z)|\Z)"""
@@ -55,28 +67,65 @@ WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 @dataclass(eq=False)
 class Element:
-    """A node of the page's tree; ``cut`` holds for all below it as well."""
+    """A node of the page's tree; ``cut`` holds for all below it as well.
+
+    A ``marked`` element is cut unless it ``holds`` an article or, on a page
+    without one, most of the text.
+    """
 
     name: str
     up: Element | None = None
     cut: bool = False
+    marked: bool = False
+    holds: bool = False
+    size: int = 0
     points: float = 0.0
     within: bool = False
     chosen: bool = field(default=False)
 
 
-def _is_cut(name: str, attributes: str, within: bool) -> bool:
-    if name in ("html", "body", "article", "main") and "comment" not in attributes.lower():
-        return False
-    marks = {w.lower() for m in MARKS.findall(attributes) for w in WORD.findall(m)}
-    return (name in CUT or not marks.isdisjoint(CUT_WORDS)
-            or not within and (name in CUT_OUTSIDE or not marks.isdisjoint(CUT_OUTSIDE)))
+def _marks(attributes: str) -> set[str]:
+    """The words of those names in class, id and role that mark a part to be cut."""
+    found: set[str] = set()
+    for value in MARKS.findall(attributes):
+        for name in value.strip("\"'").split():
+            words = {w.lower() for w in WORD.findall(name)}
+            if words <= MARKED | CUT_OUTSIDE | PLAIN_WORDS:
+                found |= words - PLAIN_WORDS
+    return found
+
+
+def _element(name: str, attributes: str, up: Element) -> Element:
+    marks = _marks(attributes)
+    new = Element(name, up, up.cut or name in CUT or not marks.isdisjoint(COMMENTS),
+                  within=up.within or name in ("article", "main"))
+    if name in ("article", "main"):
+        outer = None if new.cut else up
+        while outer and not outer.holds:
+            outer.holds, outer = True, outer.up
+    elif up.within:
+        new.marked = not marks.isdisjoint(ADVERTS if name in PARAGRAPHS else CUT_WORDS | ADVERTS)
+    else:
+        new.cut |= name in CUT_OUTSIDE
+        new.marked = bool(marks)
+    return new
+
+
+def _cut_marked(elements: list[Element]) -> None:
+    """Cuts the marked ones of ``elements``, which has outer ones first."""
+    for e in reversed(elements):
+        if e.up:
+            e.up.size += e.size
+    for e in elements:
+        e.cut |= bool(e.up and e.up.cut) or e.marked and not e.holds and (
+            elements[0].holds or 2 * e.size <= elements[0].size)
 
 
 def _blocks(html: str) -> list[tuple[Element, str, float]]:
     """Element, text and share of link text of each block, in page order."""
     found: list[tuple[Element, str, float]] = []
     at, here, link = 0, Element("html"), False
+    elements = [here]
     texts: list[str] = []
     linked = 0
 
@@ -84,6 +133,7 @@ def _blocks(html: str) -> list[tuple[Element, str, float]]:
         nonlocal linked
         if text := " ".join("".join(texts).split()):
             found.append((here, text, min(1.0, linked / len(text))))
+            here.size += len(text)
         texts.clear()
         linked = 0
 
@@ -111,12 +161,12 @@ def _blocks(html: str) -> list[tuple[Element, str, float]]:
                 if outer.name == name and outer.up:
                     here = outer.up
             if not end:
-                within = here.within or name in ("article", "main")
-                here = Element(name, here, here.cut or _is_cut(name, tag["more"], here.within),
-                               within=within)
+                here = _element(name, tag["more"], here)
+                elements.append(here)
     if not here.cut:
         texts.append(unescape(html[at:]))
     close_block()
+    _cut_marked(elements)
     return [b for b in found if not b[0].cut]
 
 
@@ -167,7 +217,7 @@ def main_text(html: str | None) -> str:
     best = around or best
     best.chosen = True
     for e in scored.values():
-        e.chosen |= e.up is best.up and e.points >= max(5.0, 0.2 * best.points)
+        e.chosen |= e.up is best.up and (e.name == "article" or e.points >= max(5.0, 0.2 * best.points))
 
     def kept(element: Element | None) -> bool:
         while element and not element.chosen:

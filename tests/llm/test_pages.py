@@ -44,6 +44,20 @@ def test_short_parts_of_pages_without_article_elements():
                 ["Flood", once, once, "After", "It fell.", "The end."])
 
 
+def test_marked_parts_are_judged_by_what_they_hold():
+    once = " ".join(STORY.split())
+    side = f"<div class=sidebar><p>{STORY[:60]}</p></div><div id=comments><article><p>{STORY * 9}</p></article></div>"
+    for outer in ("layout has-sidebar", "content with-comments", "widget", "page-header"):
+        for inner in ("article class='post comments-open'", "main", "div"):
+            body = f"<div class='{outer}'><{inner}><p>{STORY}</p><p>End.</p></{inner.split()[0]}></div>{side}"
+            assert main_text.main_text(f"<body>{body}</body>") == f"{once}\n\nEnd.", (outer, inner)
+    article = (f"<article><p>{STORY}</p><p class=notice>Mind the step.</p><p class=ad>Buy now.</p>"
+               "<section id='related-work'><p>Others did.</p></section>"
+               "<div class='related-posts'><p>Read on.</p></div></article>")
+    assert main_text.main_text(f"<body>{article}<article><p>Later.</p></article></body>") == "\n\n".join(
+        [once, "Mind the step.", "Others did.", "Later."])
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "plain words"), (4, "<p>open <b"), (4, "<p>open <b"),
              (None, "<script>never closed"), (6, "<!-- " + "x" * 90000), (7, "<p>" * 3000 + "deep")]
