@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from dealerlens.llm.texts import (
     FOUND,
     MOVED,
+    attached,
     blocks,
     bucket_count,
     by_document,
@@ -36,6 +37,7 @@ from dealerlens.llm.texts import (
     gathered,
     groups,
     keyed,
+    matched,
     mixed,
     moved,
 )
@@ -276,9 +278,9 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     first = compared(sources).checkpoint()
     still, many = (collected(first.where(F.col("state") == s)) for s in ("open", "many"))
-    found = (first.unionByName(compared(sources.join(many, "key"))).where("state = 'whole'")
+    found = (first.unionByName(compared(matched(sources, many))).where("state = 'whole'")
              .select("key", "places").unionByName(
-                 exchanged(sources.join(still, "key").mapInArrow(ends, ENDS)).mapInArrow(sort, FOUND)))
+                 exchanged(matched(sources, still).mapInArrow(ends, ENDS)).mapInArrow(sort, FOUND)))
     gone = collected(found)
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
@@ -299,7 +301,7 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             out.append((len(data), len(data) - len(kept), spans, kept))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (rows.select("doc_id", "text", "key", "copies").join(gone, "key", "left")
+    return (attached(rows.select("doc_id", "text", "key", "copies"), gone)
             .select("doc_id", cut("text", "copies", "places").alias("x")).select("doc_id", "x.*"))
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from dealerlens.llm.texts import (
     FOUND,
     MOVED,
+    attached,
     blocks,
     bucket_count,
     by_document,
@@ -33,9 +34,12 @@ from dealerlens.llm.texts import (
     exchanged,
     gathered,
     groups,
-    keyed,
+    identified,
+    matched,
     mixed,
     moved,
+    repeated,
+    unmatched,
 )
 from dealerlens.session import ensure_checkpoint_dir
 
@@ -48,6 +52,7 @@ NO_ID = np.iinfo(np.int64).max
 #: Multipliers of the two window hashes and of the hash of a word.
 FACTORS = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 
+
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word of all ``texts``, and where each text's words begin.
 
@@ -79,7 +84,9 @@ def window_hashes(words: np.ndarray, starts: np.ndarray, size: int, factor: np.u
 
 
 ANCHOR = np.dtype([("hash", "<u8"), ("key", "<i8"), ("place", "<i4")])
-PASSAGE = np.dtype([("hash", "<u8"), ("more", "<u8"), ("id", "<i8"), ("key", "<i8"), ("place", "<i4")])
+#: An anchor only shows where to look, so half of its hash is enough within a bucket.
+MOVED_ANCHOR = np.dtype([("hash", "<u4"), ("key", "<i8"), ("place", "<i4")])
+PASSAGE = np.dtype([("hash", "<u8"), ("more", "<u4"), ("id", "<i8"), ("key", "<i8"), ("place", "<i4")])
 
 
 def shared(rows: np.ndarray) -> np.ndarray:
@@ -123,10 +130,12 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     buckets = bucket_count(docs)
     anchor = window - PERIOD + 1
     cover = np.isin(np.arange(PERIOD), COVER)
-    rows = keyed(docs, doc_id, text).withColumn("id", F.coalesce(
+    rows = identified(docs, doc_id, text).withColumn("id", F.coalesce(
         F.col("doc_id").cast("long"), F.lit(NO_ID)))
-    rows = rows.withColumn("copy", F.col("id") > F.coalesce(F.col("first_id").cast("long"), F.lit(NO_ID)))
-    sources = rows.where(~F.col("copy"))
+    copies = (matched(rows.select("digest", "key", "id"), repeated(rows), "digest")
+              .where(F.col("id") > F.coalesce(F.col("first_id").cast("long"), F.lit(NO_ID)))
+              .select("key").distinct().checkpoint())
+    rows = rows.drop("digest")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, own in blocks(batches):
@@ -141,10 +150,10 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
                 known = shared(out)
                 one = np.zeros(len(out), bool)
                 one[np.unique(out["hash"], return_index=True)[1]] = True
-                yield moved(out[one | ~known], out[known], buckets)
+                yield moved(out[one | ~known], out[known], buckets, MOVED_ANCHOR)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own, judged in gathered(batches, ANCHOR, buckets):
+        for own, judged in gathered(batches, MOVED_ANCHOR, buckets):
             own = own if judged else own[shared(own)]
             yield by_document(own["key"], own["place"])
 
@@ -173,27 +182,30 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
             own = own if judged else own[earlier(own)]
             yield by_document(own["key"], own["place"])
 
-    near = collected(exchanged(sources.select("text", "key").mapInArrow(anchors, MOVED))
+    near = collected(exchanged(unmatched(rows.select("text", "key"), copies).mapInArrow(anchors, MOVED))
                      .mapInArrow(compare, FOUND))
-    gone = collected(exchanged(sources.select("text", "key", "id").join(near, "key")
+    gone = collected(exchanged(matched(rows, near).drop("doc_id")
                                .mapInArrow(passages, MOVED)).mapInArrow(judge, FOUND))
 
+    # A later copy of a whole text has no places of its own: an empty list stands for all.
+    gone = gone.unionByName(copies.select("key", F.array().cast("array<binary>").alias("places")))
+
     @F.pandas_udf("n_words long, n_removed long, kept string")
-    def cut(texts: pd.Series, copy: pd.Series, places: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
         out = []
-        for t, all_gone, own in zip(texts, copy, places, strict=True):
+        for t, own in zip(texts, places, strict=True):
             words = t.encode("utf-8", "replace").split()
             gone = np.zeros(len(words) + 1, np.int32)
-            if all_gone and len(words) >= window:
-                gone[0] = 1
-            elif own is not None and not all_gone:
+            if own is not None and len(own):
                 starts = np.unique(np.concatenate([np.frombuffer(p, "<i4") for p in own]))
                 np.add.at(gone, starts, 1)
                 np.add.at(gone, starts + window, -1)
+            elif own is not None and len(words) >= window:
+                gone[0] = 1
             lost = np.cumsum(gone[:-1]) > 0
             kept = [w for w, x in zip(words, lost.tolist(), strict=True) if not x]
             out.append((len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8", "replace")))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
 
-    return (rows.select("doc_id", "text", "key", "copy").join(gone, "key", "left")
-            .select("doc_id", cut("text", "copy", "places").alias("x")).select("doc_id", "x.*"))
+    return (attached(rows.select("doc_id", "text", "key"), gone)
+            .select("doc_id", cut("text", "places").alias("x")).select("doc_id", "x.*"))

@@ -11,39 +11,76 @@ from pyspark.sql import functions as F
 
 #: Bytes of text that a task works on at a time; a longer text is taken whole.
 BLOCK_BYTES = 1_000_000
-#: The largest table, in bytes of its binary column, that every task gets whole.
-SEND_BYTES = 24_000_000
+#: Bits that tell every task which rows a table may have a match for: 16 MB.
+FILTER_BITS = 1 << 27
+
+
+def identified(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Rows with ``doc_id``, ``text`` (NULL as empty), its ``digest`` and a 64-bit ``key`` of id and text."""
+    rows = docs.select(docs[doc_id].alias("doc_id"), F.coalesce(docs[text], F.lit("")).alias("text"))
+    return rows.withColumns({"digest": F.unhex(F.md5("text")), "key": F.xxhash64("doc_id", "text")})
+
+
+def repeated(rows: DataFrame) -> DataFrame:
+    """The smallest id, ``first_id``, and the number of ``copies`` of each text found more than once, stored."""
+    return (rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+            .where("copies > 1").checkpoint())
 
 
 def keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Rows with ``doc_id``, ``text`` (NULL as empty), ``key``, ``first_id`` and ``copies``.
+    """``identified`` rows with ``first_id`` and ``copies`` as in ``repeated``.
 
-    ``key`` is a 64-bit hash of id and text.  ``copies`` counts the rows with
-    the same text and ``first_id`` is the smallest id among them; a text that
-    occurs once has its own id there.
+    A text that occurs once has its own id there.
     """
-    rows = docs.select(docs[doc_id].alias("doc_id"), F.coalesce(docs[text], F.lit("")).alias("text"))
-    rows = rows.withColumns({"digest": F.unhex(F.md5("text")), "key": F.xxhash64("doc_id", "text")})
-    many = (rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-            .where("copies > 1").checkpoint())
-    return (rows.join(sent(many, "16"), "digest", "left").drop("digest")
+    rows = identified(docs, doc_id, text)
+    return (attached(rows, repeated(rows), "digest").drop("digest")
             .withColumns({"first_id": F.when(F.col("copies").isNull(), F.col("doc_id"))
                           .otherwise(F.col("first_id")), "copies": F.coalesce("copies", F.lit(1))}))
 
 
-def sent(table: DataFrame, row_bytes: str) -> DataFrame:
-    """``table`` (already stored), to be broadcast if it is small enough.
+def _tested(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``met``: false only if ``table`` (already stored) lacks the row's ``key``.
 
-    ``row_bytes`` is an SQL expression for the size of a row.
+    The table's keys set bits of a map of fixed size, so a few rows without a
+    match pass as well; they are more if the table has 100 million keys or so.
     """
-    size = table.agg(F.sum(F.expr(row_bytes) + 32)).first()[0] or 0
-    return F.broadcast(table) if size <= SEND_BYTES else table
+    spot = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
+    bits = table.groupBy(F.bitmap_bucket_number(spot).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("bits"))
+    place = F.bitmap_bit_position(spot).cast("int")
+    byte = F.conv(F.hex(F.substr("bits", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    met = F.coalesce(F.getbit(byte, place.bitwiseAND(F.lit(7))) == 1, F.lit(False))
+    return (rows.withColumn("part", F.bitmap_bucket_number(spot)).join(F.broadcast(bits), "part", "left")
+            .withColumn("met", met).drop("part", "bits"))
+
+
+# Only rows with a likely match travel to these joins.  They merge whatever the
+# sizes, so that a small table costs what its share of a large one does.
+
+def matched(rows: DataFrame, table: DataFrame, key: str = "key") -> DataFrame:
+    """The rows with a match in ``table`` (already stored, ``key`` unique) and its columns."""
+    return _tested(rows, table, key).where("met").drop("met").join(table.hint("merge"), key)
+
+
+def _rest(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    tested = _tested(rows, table, key)
+    return (tested.where("met").join(table.hint("merge"), key, how)
+            .unionByName(tested.where("NOT met"), allowMissingColumns=True).drop("met"))
+
+
+def attached(rows: DataFrame, table: DataFrame, key: str = "key") -> DataFrame:
+    """All rows with the columns of ``table``, NULL without a match."""
+    return _rest(rows, table, key, "left")
+
+
+def unmatched(rows: DataFrame, table: DataFrame, key: str = "key") -> DataFrame:
+    """The rows without a match in ``table``."""
+    return _rest(rows, table, key, "left_anti")
 
 
 def collected(found: DataFrame) -> DataFrame:
-    """The binary ``places`` of each ``key`` in a list, stored; then as ``sent`` says."""
-    table = found.groupBy("key").agg(F.collect_list("places").alias("places")).checkpoint()
-    return sent(table, "aggregate(places, 0L, (a, p) -> a + octet_length(p) + 16)")
+    """The binary ``places`` of each ``key`` in a list, stored."""
+    return found.groupBy("key").agg(F.collect_list("places").alias("places")).checkpoint()
 
 
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], dict[str, np.ndarray]]]:
@@ -92,12 +129,18 @@ MOVED = "bucket int, rows binary"
 FOUND = "key long, places binary"
 
 
-def moved(rows: np.ndarray, judged: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """``rows`` by the bucket of their ``hash``, and ``judged`` by that of their ``key``."""
+def moved(rows: np.ndarray, judged: np.ndarray, buckets: int, kind: np.dtype | None = None) -> pa.RecordBatch:
+    """``rows`` by the bucket of their ``hash``, and ``judged`` by that of their ``key``.
+
+    With a ``kind`` that has a shorter hash, its upper half travels.
+    """
     both = np.concatenate([rows, judged])
     bucket = np.concatenate([
         rows["hash"] % np.uint64(buckets),
         mixed(judged["key"].view("u8")) % np.uint64(buckets) + np.uint64(buckets)]).astype(np.int32)
+    if kind:
+        both["hash"] >>= np.uint64(32)
+        both = both.astype(kind)
     order, starts, ends = groups(bucket)
     return pa.RecordBatch.from_pydict({
         "bucket": pa.array(bucket[order][starts], pa.int32()),

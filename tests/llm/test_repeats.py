@@ -69,11 +69,16 @@ def test_bytes_equal_plain_search(spark, monkeypatch, together):
     assert repeated_bytes.remove_repeated_bytes(frame(spark, [])).count() == 0
 
 
-def test_large_tables_are_not_broadcast(spark, monkeypatch):
-    table = frame(spark, rows()).select("doc_id")
-    assert "broadcast" in texts.sent(table, "8")._jdf.queryExecution().toString()
-    monkeypatch.setattr(texts, "SEND_BYTES", 10)
-    assert "broadcast" not in texts.sent(table, "8")._jdf.queryExecution().toString()
+def test_joins_lose_no_match_and_move_few_other_rows(spark):
+    some = spark.range(0, 100_000, 37).selectExpr("id AS key", "id * 2 AS double").checkpoint()
+    every = spark.range(100_000).selectExpr("id AS key", "'x' AS double_text")
+    tested = texts._tested(every, some, "key")
+    assert tested.where("NOT met AND key % 37 = 0").count() == 0
+    assert tested.where("met AND key % 37 != 0").count() < 300
+    assert texts.matched(every, some).where("double = 2 * key").count() == 2703
+    left = texts.attached(every, some)
+    assert (left.count(), left.where("double IS NOT NULL").count()) == (100_000, 2703)
+    assert texts.attached(every, some.limit(0)).where("double IS NULL").count() == 100_000
 
 
 def test_blind_trie_finds_the_first_equal_suffix():
