@@ -31,7 +31,7 @@ from dealerlens.sources import export as E
 from dealerlens.sources import ingest as I
 from dealerlens.sources import layout as L
 from dealerlens.sources.tables import dealer_period_sales as _period_sales
-from dealerlens.sources.tables import catalog_prefix, load_tables, table_path
+from dealerlens.sources.tables import catalog_prefix, load_tables, sales_by_month, table_path
 from dealerlens.streaming import queries as S
 
 
@@ -154,7 +154,7 @@ def sales_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dealer_period_sales(spark: SparkSession, tables_dir: str, dealer: str = "77979",
                         start: dt.date = dt.date(2017, 1, 1),
                         end: dt.date = dt.date(2017, 4, 1)) -> DataFrame:
-    return _period_sales(_t(spark, tables_dir).sales, dealer, start, end)
+    return _period_sales(sales_by_month(spark, tables_dir), dealer, start, end)
 
 
 # --- data quality -------------------------------------------------------------
@@ -335,7 +335,11 @@ def penetration_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_clustered_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.sales_clustered_layout(_t(spark, tables_dir).sales,
-                                    fresh_output_dir(spark, "sales_clustered_layout"))
+                                    fresh_output_dir(spark, "sales_clustered_layout"), tables_dir=tables_dir)
+
+
+def part_key_layout(spark: SparkSession, tables_dir: str, buckets: int = 64) -> DataFrame:
+    return L.part_key_layout(spark, tables_dir, fresh_output_dir(spark, "part_key_layout"), buckets)
 
 
 def sales_covering_projection(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@
   reports read, sorted by dealer and date.
 * ``join_key_layout``: the five tables bucketed and sorted by their join keys
   and registered in the catalog, so joins on those keys need no exchange.
+* ``part_key_layout``: the sale lines and the catalog bucketed by part number,
+  which the reports then read without a shuffle for that join.
 * ``table_statistics``: per-column statistics, also stored in the catalog for
   the cost-based planner.
 
@@ -28,7 +30,9 @@ from dealerlens.session import session_time_zone
 from dealerlens.sources import store
 from dealerlens.sources.ingest import CURATED_SALES
 from dealerlens.sources.schemas import SCHEMAS
-from dealerlens.sources.tables import DealerTables, table_path
+from dealerlens.sources.prepared import files_state, note_state
+from dealerlens.sources.tables import (DealerTables, by_month_name, by_part_name, scan_table,
+                                       table_path)
 
 COVERING_COLUMNS = ["dealernumber", "calendardate", "part_number", "value", "units"]
 
@@ -54,17 +58,29 @@ def _partitions(spark: SparkSession, n: int | None) -> int:
     return n or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def sales_clustered_layout(sales: DataFrame, out_dir: str,
-                           partitions: int | None = None) -> DataFrame:
-    """Rewrite the sale lines partitioned by month and sorted by dealer and date."""
+def sales_clustered_layout(sales: DataFrame, out_dir: str, partitions: int | None = None,
+                           tables_dir: str | None = None) -> DataFrame:
+    """Rewrite the sale lines partitioned by month and sorted by dealer and date.
+
+    With ``tables_dir``, the folder of the tables that ``sales`` comes from, the
+    copy is also registered in the catalog, where range reads find it.
+    """
     spark = sales.sparkSession
     n = _partitions(spark, partitions)
+    state = files_state(spark, table_path(tables_dir, "dealer_sales")) if tables_dir else None
     laid = (sales.withColumn("sale_month", month_start("calendardate"))
             .repartitionByRange(n, "sale_month", "dealernumber", "calendardate", "sale_id")
             .sortWithinPartitions("sale_month", "dealernumber", "calendardate"))
     path = store.publish(spark, out_dir,
                          lambda p: laid.write.mode("errorifexists")
                          .partitionBy("sale_month").parquet(p))
+    if tables_dir:
+        name = by_month_name(tables_dir)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")  # an external table: its files stay
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CURATED_SALES.fields)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (sale_month) LOCATION '{path}'")
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+        note_state(spark, name, state)
     return spark.read.schema(CURATED_SALES).parquet(path).select(*CURATED_SALES.fieldNames())
 
 
@@ -106,6 +122,27 @@ def join_key_layout(tables: DealerTables, out_dir: str, buckets: int = 16,
     return spark.createDataFrame(written, "table_name STRING, rows_written BIGINT")
 
 
+def part_key_layout(spark: SparkSession, tables_dir: str, out_dir: str, buckets: int = 64) -> DataFrame:
+    """Copies of the sale lines and the catalog, both bucketed by part number.
+
+    ``load_tables`` finds them in the catalog, and every report on them joins
+    lines to their part, and sums them by dealer, part and month, where they
+    lie.  No dealer fills a bucket: its lines are spread like its parts.  Each
+    run writes to a new folder and keeps the earlier one.  Returns the rows of
+    ``dealer_sales`` as stored.
+    """
+    version = store.new_version()
+    for name in ("dealer_sales", "part_catalog"):
+        path, table = table_path(tables_dir, name), by_part_name(tables_dir, name)
+        state = files_state(spark, path)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")  # an external table: its files stay
+        (scan_table(spark, name, path).repartition(buckets, "part_number").write
+         .bucketBy(buckets, "part_number").sortBy("part_number")
+         .option("path", os.path.join(out_dir, name, version)).saveAsTable(table))
+        note_state(spark, table, state)
+    return spark.table(by_part_name(tables_dir, "dealer_sales"))
+
+
 def _render(c: str, dtype: T.DataType, tz: str) -> F.Column:
     col = F.col(c)
     if isinstance(dtype, T.DateType):
@@ -151,7 +188,8 @@ def table_statistics(spark: SparkSession, tables_dir: str, database: str | None
     Each table is registered as an external catalog table over its files (no
     data is copied) and analysed with ``ANALYZE TABLE ... FOR ALL COLUMNS``,
     which stores sizes, row counts and column histograms where the
-    cost-based optimiser reads them.
+    cost-based optimiser reads them.  They count until the table's files change;
+    running again renews them.
     """
     results = []
     for name, schema in SCHEMAS.items():
@@ -159,7 +197,10 @@ def table_statistics(spark: SparkSession, tables_dir: str, database: str | None
         qualified = f"{database}.{prefix}{name}" if database else f"{prefix}{name}"
         if not spark.catalog.tableExists(qualified):
             spark.catalog.createTable(qualified, path=path, source="parquet", schema=schema)
+        state = files_state(spark, path)
+        spark.catalog.refreshTable(qualified)
         spark.sql(f"ANALYZE TABLE {qualified} COMPUTE STATISTICS FOR ALL COLUMNS")
+        note_state(spark, qualified, state)
         df = spark.read.schema(schema).parquet(path)
         results.append(column_statistics(df, name))
     out = results[0]

@@ -16,7 +16,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerlens.sources.schemas import SCHEMAS
+from dealerlens.sources.prepared import prepared_table
+from dealerlens.sources.schemas import SALE_COLUMNS, SCHEMAS
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -33,6 +34,23 @@ def catalog_prefix(tables_dir: str) -> str:
     return f"tables_{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}_"
 
 
+def by_part_name(tables_dir: str, name: str) -> str:
+    """Catalog name of the copy of a table that is laid out by part number."""
+    return f"{catalog_prefix(tables_dir)}{name}_by_part"
+
+
+def by_month_name(tables_dir: str) -> str:
+    """Catalog name of the copy of the sale lines that is laid out by month."""
+    return f"{catalog_prefix(tables_dir)}dealer_sales_by_month"
+
+
+def sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sale lines for range reads: the copy laid out by month, if there is a current one."""
+    path = table_path(tables_dir, "dealer_sales")
+    found = prepared_table(spark, by_month_name(tables_dir), path)
+    return scan_table(spark, "dealer_sales", path) if found is None else found
+
+
 @dataclass(frozen=True)
 class DealerTables:
     """The five input tables of one dealer network."""
@@ -72,15 +90,18 @@ class DealerTables:
 def load_tables(spark: SparkSession, tables_dir: str) -> DealerTables:
     """Lazily read the five tables from ``tables_dir``.
 
-    Tables whose statistics were collected are read through the catalog, which
-    hands these to the planner; the files are the same.
+    Where a table was laid out by its part numbers, that copy is read: it joins
+    the catalog and gives part-level totals without a shuffle.  Otherwise a
+    table with statistics is read through the catalog, which hands these to the
+    planner.  Both only count while the table's files are the same.
     """
     def read(name: str) -> DataFrame:
-        analysed = catalog_prefix(tables_dir) + name
-        if spark.catalog.tableExists(analysed):
-            spark.catalog.refreshTable(analysed)
-            return spark.table(analysed)
-        return scan_table(spark, name, table_path(tables_dir, name))
+        path = table_path(tables_dir, name)
+        for prepared in (by_part_name(tables_dir, name), catalog_prefix(tables_dir) + name):
+            found = prepared_table(spark, prepared, path)
+            if found is not None:
+                return found
+        return scan_table(spark, name, path)
 
     return DealerTables(
         sales=read("dealer_sales"),
@@ -95,12 +116,16 @@ def dealer_period_sales(sales: DataFrame, dealer: str, start: dt.date,
                         end: dt.date) -> DataFrame:
     """All sale lines of one dealer with ``start <= calendardate < end``.
 
-    The dealer key is compared exactly (no trimming).  Both predicates are
+    The dealer key is compared exactly (no trimming).  All predicates are
     plain comparisons on stored columns, so they reach the Parquet reader as
-    pushed filters and, on a table laid out by ``sales_clustered_layout``,
-    prune whole month partitions and row groups.
+    pushed filters.  On a table laid out by month, with a column
+    ``sale_month``, only the folders of the range's months are read.
     """
-    return sales.where(
+    found = sales.where(
         (F.col("dealernumber") == F.lit(dealer))
         & (F.col("calendardate") >= F.lit(start))
         & (F.col("calendardate") < F.lit(end)))
+    if "sale_month" in sales.columns:
+        found = found.where((F.col("sale_month") >= F.lit(start.replace(day=1)))
+                            & (F.col("sale_month") < F.lit(end)))
+    return found.select(*SALE_COLUMNS)

@@ -9,9 +9,12 @@ from dealerlens.sources import store
 
 def test_uncommitted_write_is_invisible_and_latest_commit_wins(spark, scratch_dir):
     assert store.current_path(spark, scratch_dir) is None
-    first = store.publish(spark, scratch_dir,
-                          lambda p: spark.range(3).write.parquet(p),
-                          count=lambda p: spark.read.parquet(p).count())
+
+    def write(path):
+        spark.range(3).write.parquet(path)
+        return 3
+
+    first = store.publish(spark, scratch_dir, write)
     assert store.current_path(spark, scratch_dir) == first
     assert store.latest_commit(spark, scratch_dir)["rows"] == 3
     # A run that stops after writing its data but before committing.
