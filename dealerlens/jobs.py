@@ -48,7 +48,8 @@ def _exported(report: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     folder under the session's shared folder.
     """
     spark = report.sparkSession
-    path = E.export_csv(report, out_dir or fresh_output_dir(spark, name))
+    path = out_dir or fresh_output_dir(spark, name)
+    E.export_csv(report, path)
     return E.typed(E.read_csv_text(spark, path, report.columns), report)
 
 

@@ -10,6 +10,8 @@ commas, quotes or line breaks are quoted with inner quotes doubled.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,7 +46,7 @@ def as_text(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> int:
-    """Write ``df`` as CSV files with a header; returns the number of rows."""
+    """Write ``df`` as CSV files with a header into the new folder ``path``; returns the number of rows."""
     counted = Observation()
     (as_text(df).observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
      .option("header", True).option("escape", '"').option("encoding", "UTF-8")
@@ -53,6 +55,31 @@ def write_csv(df: DataFrame, path: str) -> int:
     return counted.get["rows"]
 
 
+def _files(spark: SparkSession, path: str):
+    """The file system of ``path`` as Spark's writers see it, and a function for its paths."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    return hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop.Path
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a write into ``folder`` came to its end; Spark then leaves a mark there."""
+    files, place = _files(spark, folder)
+    return files.exists(place(f"{folder}/_SUCCESS"))
+
+
+def set_aside(spark: SparkSession, folder: str) -> None:
+    """Moves what lies in ``folder`` to ``_earlier/<time>/`` beside it; nothing is deleted.
+
+    Spark's readers skip names that begin with an underscore.
+    """
+    files, place = _files(spark, folder)
+    if files.exists(place(folder)):
+        above, name = os.path.split(folder.rstrip("/"))
+        kept = os.path.join(above, "_earlier", store.new_version())
+        if not (files.mkdirs(place(kept)) and files.rename(place(folder), place(os.path.join(kept, name)))):
+            raise OSError(f"can't move the earlier export in {folder}")
+
+
 def typed(text: DataFrame, like: DataFrame) -> DataFrame:
     """Rows read back as text, in the types of the report that they come from."""
     return text.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
@@ -70,25 +97,16 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
                         .alias(c) for c in columns])
 
 
-def export_csv(report: DataFrame, out_dir: str) -> str:
-    """Publish ``report`` as a new CSV version of ``out_dir``; returns its folder.
+def export_csv(report: DataFrame, out_dir: str) -> int:
+    """Write ``report`` as the only CSV files in ``out_dir``; returns the number of rows.
 
-    An earlier export in the same folder is replaced by the commit of the new
-    version (see :mod:`dealerlens.sources.store`).
+    An earlier export there, finished or not, is set aside first.
     """
-    spark = report.sparkSession
-    return store.publish(spark, out_dir, lambda p: write_csv(report, p))
-
-
-def read_export(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
-    """The current export of ``out_dir``, every field as text."""
-    path = store.current_path(spark, out_dir)
-    if path is None:
-        raise FileNotFoundError(f"no committed export in {out_dir}")
-    return read_csv_text(spark, path, columns)
+    set_aside(report.sparkSession, out_dir)
+    return write_csv(report, out_dir)
 
 
 def report_csv_export(report: DataFrame, out_dir: str) -> DataFrame:
     """Export a report and return the written files read back as text."""
-    path = export_csv(report, out_dir)
-    return read_csv_text(report.sparkSession, path, report.columns)
+    export_csv(report, out_dir)
+    return read_csv_text(report.sparkSession, out_dir, report.columns)

@@ -118,7 +118,7 @@ def test_csv_export_round_trip_keeps_text(spark, scratch_dir):
                      "0.000000000000000000")]
     again = E.report_csv_export(df, scratch_dir)
     assert again.count() == 1
-    assert E.read_export(spark, scratch_dir, df.columns).count() == 1
+    assert E.read_csv_text(spark, scratch_dir, df.columns).count() == 1
 
 
 def test_monthly_report_run_resumes_after_a_stop(spark, sf0001, scratch_dir):
@@ -134,6 +134,25 @@ def test_monthly_report_run_resumes_after_a_stop(spark, sf0001, scratch_dir):
         assert Counter(spark_rows(back)) == Counter(spark_rows(E.as_text(report)))
 
 
+def test_report_folders_hold_each_row_once(spark, sf0001, scratch_dir):
+    t = load_tables(spark, sf0001)
+    folder = os.path.join(scratch_dir, "dealer_sales_report")
+    # Left by a run that stopped half way, made up for the test.
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.csv"), "w") as file:
+        file.write("nation,from_period\nHALF,2016\n")
+    rows = R.dealer_sales_report(t.sales).count()
+    for run in (U.monthly_report_run, U.plain_report_run, U.plain_report_run):
+        found = {r["report"]: r["rows_written"] for r in run(t, scratch_dir).collect()}
+        plain = spark.read.option("header", True).csv(folder)
+        assert plain.count() == found["dealer_sales_report"] == rows
+        assert plain.where("total_sales IS NULL").count() == 0
+    assert plain.columns == ["dealernumber", "total_sales", "month_of_sale"]
+    written = os.stat(os.path.join(folder, "_SUCCESS")).st_mtime_ns
+    U.monthly_report_run(t, scratch_dir)
+    assert os.stat(os.path.join(folder, "_SUCCESS")).st_mtime_ns == written
+
+
 def test_history_table_replaces_rerun_months(spark, sf0001, scratch_dir):
     t = load_tables(spark, sf0001)
     months = [r.m for r in R.total_incentive_report(t).select(F.col("from_period").alias("m"))
