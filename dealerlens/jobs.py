@@ -21,8 +21,10 @@ from dealerlens.operators.monthly import dealer_month_category_totals as _catego
 from dealerlens.operators.envelope import DEFAULT_NATION
 from dealerlens.operators.versions import sales_latest_version as _latest
 from dealerlens.plans import analytics as A
+from dealerlens.plans import assortment as AG
 from dealerlens.plans import checks as C
 from dealerlens.plans import forecast as FC
+from dealerlens.plans import payouts as P
 from dealerlens.plans import reports as R
 from dealerlens.plans import runs as U
 from dealerlens.plans import segments as SG
@@ -289,6 +291,20 @@ def payout_to_sales_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.payout_to_sales_ratio(_t(spark, tables_dir))
 
 
+def payout_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.payout_adjustments(_t(spark, tables_dir))
+
+
+def payout_error_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.payout_error_bridge(_t(spark, tables_dir))
+
+
+def dealer_assortment_gaps(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2018, 1, 1),
+                           end: dt.date = dt.date(2019, 1, 1), k: int = 20) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return AG.dealer_assortment_gaps(t.sales, t.dealers, start, end, k, t.lookup_rows("dealer_master"))
+
+
 def commission_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.commission_scenarios(_t(spark, tables_dir))
 

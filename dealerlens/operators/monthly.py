@@ -37,7 +37,8 @@ def dealer_month_category_totals(sales: DataFrame, parts: DataFrame,
                                  plan: IncentivePlan = DEFAULT_PLAN,
                                  classes: DataFrame | None = None,
                                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                                 lookup_bound: int | None = None) -> DataFrame:
+                                 lookup_bound: int | None = None,
+                                 by: tuple[str, ...] = ()) -> DataFrame:
     """Per dealer (as stored) and month: category sums over sale-catalog pairs.
 
     Each sale line pairs with every catalog listing of its exact part number.
@@ -49,16 +50,19 @@ def dealer_month_category_totals(sales: DataFrame, parts: DataFrame,
     ``classes`` may replace the per-part listing counts, e.g. with
     :func:`part_class_flags` to count each line once per class.
     ``lookup_bound`` is a proven bound on the per-part rows (the catalog's
-    row count) that spares the size check its own job.
+    row count) that spares the size check its own job.  ``by`` names further
+    columns of ``sales`` to group by; where ``classes`` has them too, a line
+    only pairs with counts of the same value.
     """
     counts = classes if classes is not None else part_classes(parts, plan)
+    keys = ["part_number", *(c for c in by if c in counts.columns)]
     counts = broadcast_if_small(
-        counts.select("part_number", "tire_listings", "non_tire_listings"), broadcast_rows,
+        counts.select(*keys, "tire_listings", "non_tire_listings"), broadcast_rows,
         bound=lookup_bound)
-    lines = sales.select("dealernumber", "part_number", "calendardate", "value", "units")
-    paired = lines.join(counts, "part_number")
+    lines = sales.select("dealernumber", "part_number", "calendardate", "value", "units", *by)
+    paired = lines.join(counts, keys)
     return (paired
-            .groupBy("dealernumber", month_start("calendardate").alias("month_start"))
+            .groupBy("dealernumber", month_start("calendardate").alias("month_start"), *by)
             .agg(_weighted("value", "non_tire_listings", "decimal(16,2)")
                  .cast(SUM_MONEY).alias("non_tire_value"),
                  _weighted("units", "non_tire_listings", "long").alias("non_tire_units"),

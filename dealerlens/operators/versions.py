@@ -13,7 +13,7 @@ spread even when one dealer holds a large share of all lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealerlens.sources.schemas import SALE_COLUMNS
@@ -40,6 +40,16 @@ def sales_latest_version(sales: DataFrame) -> DataFrame:
     return latest_versions(sales, with_versions=True)
 
 
+def with_next_load(sales: DataFrame) -> DataFrame:
+    """Adds ``next_loaded``, when the row's next version or copy was loaded; NULL for the last.
+
+    Of exact copies all but one are followed by a load at their own time, so a
+    row counts at an instant if it was loaded before and ``next_loaded`` isn't.
+    """
+    loads = Window.partitionBy("sale_id").orderBy("loaded_at")
+    return sales.withColumn("next_loaded", F.lead("loaded_at").over(loads))
+
+
 VALIDATION_RULES = (
     ("part_number", "missing part_number"),
     ("value", "missing value"),
