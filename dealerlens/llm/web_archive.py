@@ -205,4 +205,6 @@ def read_archives(files: DataFrame) -> DataFrame:
         frame = pd.DataFrame(rows, columns=[c.split()[0] for c in RECORD_SCHEMA.split(", ")])
         return frame.astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return files.select("file").repartition(F.col("file")).mapInPandas(read, RECORD_SCHEMA)
+    # A stated number of partitions stays as it is, so each archive gets its own task.
+    return (files.select("file").repartitionByRange(max(1, files.count()), "file")
+            .mapInPandas(read, RECORD_SCHEMA))

@@ -92,6 +92,12 @@ def test_archives_give_every_page_back(spark, scratch_dir):
         pages.limit(0), f"file://{scratch_dir}/none")).count() == 0
 
 
+def test_each_archive_is_read_by_its_own_task(spark, scratch_dir):
+    names = spark.range(40).selectExpr("concat('file:///none/', id) AS file").checkpoint()
+    plan = web_archive.read_archives(names)._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(file" in plan and ", 40)" in plan and "REPARTITION_BY_NUM" in plan
+
+
 def test_network_learns_from_training_ids_only(spark):
     # Made-up texts: good ones of small letters, bad ones full of symbols.
     rng = np.random.default_rng(3)
