@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealerlens.llm.texts import matched
 from dealerlens.llm.words import let, words
 from dealerlens.operators.sizing import broadcast_if_small
 from dealerlens.session import ensure_checkpoint_dir
@@ -27,6 +28,9 @@ MIN_SHARED = 2 * WINDOW_WORDS - 1
 #: An overlap this long counts even if it is less than half of the item.
 LONG_SHARED = 25
 
+#: Benchmarks up to this size go to every task.
+SENT_BYTES = 32_000_000
+
 NUMBER = r"(?<![\p{L}\d])[$€£]?\d+(?:[.,:]\d+)*%?"
 UNIT = (r"(?<=<number> ?)(?:[kcm]?m|[km]?g|lbs?|miles?|seconds?|minutes?|hours?|days?|weeks?"
         r"|months?|years?|dollars?|euros?|cents?|percent)(?![\p{L}\d])")
@@ -83,21 +87,29 @@ def leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: s
     items = benchmark.select(
         benchmark[item_id].alias("item_id"), words(benchmark[item_text]).alias("words"),
         words(template(benchmark[item_text])).alias("template")).distinct()
-    item_windows = items.select(F.xxhash64("item_id", "words").alias("item"), F.posexplode(
-        _windows(F.col("template"))).alias("at", "hash"))
+    small = (items.agg(F.sum(F.octet_length(F.array_join("words", " ")))).first()[0] or 0) <= SENT_BYTES
+    send = F.broadcast if small else (lambda table: table)
+    item_windows = items.select(
+        F.xxhash64("item_id", "words").alias("item"), F.size("words").alias("n"),
+        F.posexplode(_windows(F.col("template"))).alias("at", "hash"))
     hits = (own.select("key", F.posexplode(_windows(words(template(F.col("text")))))
                        .alias("start", "hash"))
-            .join(broadcast_if_small(item_windows), "hash")
-            .select("key", "item", (F.col("start") - F.col("at")).alias("shift"))
-            .distinct().checkpoint())
-    found = (own.join(broadcast_if_small(hits), "key").select(
-        "key", "item", F.struct("shift", words(F.col("text")).alias("words"),
-                                words(template(F.col("text"))).alias("template")).alias("doc"))
-        .join(broadcast_if_small(items.select(
-            "item_id", F.xxhash64("item_id", "words").alias("item"),
-            F.struct("words", "template").alias("own"))), "item")
-        .select("key", "item_id", F.size("own.words").alias("n"),
-                _overlap(F.col("own"), F.col("doc")).alias("o")))
+            .join(send(item_windows), "hash")
+            .select("key", "item", "n", (F.col("start") - F.col("at")).alias("shift"))
+            .groupBy("key").agg(F.collect_set(F.struct("item", "n", "shift")).alias("hits")).checkpoint())
+    # A document's words are found once; each hit takes only those that the item covers.
+    begin = F.greatest(F.col("hit.shift"), F.lit(0))
+    found = (matched(own, hits)
+             .select("key", words(F.col("text")).alias("words"), words(template(F.col("text"))).alias("template"),
+                     "hits")
+             .select("key", "words", "template", F.explode("hits").alias("hit"))
+             .select("key", "hit.item", F.struct(
+                 (F.col("hit.shift") - begin).alias("shift"), F.slice("words", begin + 1, F.col("hit.n")).alias("words"),
+                 F.slice("template", begin + 1, F.col("hit.n")).alias("template")).alias("doc"))
+             .join(send(items.select("item_id", F.xxhash64("item_id", "words").alias("item"),
+                                     F.struct("words", "template").alias("own"))), "item")
+             .select("key", "item_id", F.size("own.words").alias("n"),
+                     _overlap(F.col("own"), F.col("doc")).alias("o")))
     return (found.where(F.col("o.consistent") & (F.col("o.shared") >= MIN_SHARED)
                         & ((2 * F.col("o.shared") >= F.col("n"))
                            | (F.col("o.shared") >= LONG_SHARED)))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import collections
+import random
 import re
 
 import pytest
+import regex
 
 from dealerlens.llm import decontamination, line_runs, quality_rules
 
@@ -122,3 +124,55 @@ def test_leaks_are_found_at_every_offset(spark):
     found = decontamination.leaks(frame(spark, rows), benchmark)
     assert sorted((r.key.id, r.item_ids, r.shared_words) for r in found.collect()) == [
         (i, [1], 20) for i in range(6)]
+
+
+def plain_leaks(doc, item):
+    """Longest overlap of a document with an item that counts, alignment by alignment."""
+    def read(text):
+        marked = text
+        for pattern, placeholder in ((decontamination.NAME, "<name>"), (decontamination.NUMBER, "<number>"),
+                                     (decontamination.UNIT, "<unit>")):
+            marked = regex.sub(pattern, placeholder, marked)
+        return text.split(), marked.lower().split()
+
+    (words, own), (asked, template) = read(doc), read(item)
+    best = 0
+    for shift in range(-len(asked), len(words)):
+        same = [0 <= shift + j < len(own) and own[shift + j] == t for j, t in enumerate(template)]
+        shared = [j for j, x in enumerate(same) if x]
+        slots = {(asked[j], words[shift + j]) for j in shared
+                 if regex.search("<(name|number|unit)>", template[j])}
+        if (any(all(same[j:j + 6]) for j in range(len(same) - 5)) and len(slots) == len({a for a, _ in slots})
+                and len(shared) >= 11 and (2 * len(shared) >= len(asked) or len(shared) >= 25)):
+            best = max(best, len(shared))
+    return best
+
+
+def test_leaks_equal_a_plain_search(spark):
+    # Made up for the test: questions with numbers and names, cut, changed and mixed into texts.
+    rng = random.Random(8)
+    parts = ["boxes", "and", "then", "Tom", "Ann", "3", "12", "7 days", "with", "the", "red", "cart", "buys"]
+    items = {i: "One " + " ".join(rng.choice(parts) for _ in range(rng.randint(9, 40))) for i in range(12)}
+    docs = {}
+    for i in range(150):
+        own = rng.choice(list(items.values())).split()
+        own = own[rng.randrange(4):len(own) - rng.randrange(4)]
+        for _ in range(rng.randrange(4)):
+            own[rng.randrange(len(own))] = rng.choice(["5", "Eve", "new", "12"])
+        docs[i] = " ".join([*WORDS[:rng.randrange(9)], *own, *WORDS[60:60 + rng.randrange(9)]])
+    found = decontamination.leaks(frame(spark, docs.items()),
+                                  spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    expected = {}
+    for i, doc in docs.items():
+        shared = {k: n for k, item in items.items() if (n := plain_leaks(doc, item))}
+        if shared:
+            expected[i] = (sorted(shared), max(shared.values()))
+    assert {r.key.id: (r.item_ids, r.shared_words) for r in found.collect()} == expected
+    assert 20 < len(expected) < 150
+
+
+def test_long_lists_of_numbers_take_linear_time(spark):
+    rows = [(1, " ".join(str(i % 997) for i in range(60_000)))]
+    benchmark = spark.createDataFrame([(1, "Go on with 1 2 3 4 5 6 7 8 9 10 11 12")], "item_id long, text string")
+    found = decontamination.leaks(frame(spark, rows), benchmark).collect()
+    assert [r.item_ids for r in found] == [[1]]
