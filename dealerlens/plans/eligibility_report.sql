@@ -3,7 +3,7 @@
 WITH pairs AS (
     SELECT pe.dealer, pe.month, e.region,
            CASE WHEN regexp_full_match(trim(pe.penetration), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
-                THEN TRY_CAST(trim(pe.penetration) AS DECIMAL(21, 18)) END AS p,
+                THEN TRY_CAST(trim(pe.penetration) AS DECIMAL(26, 18)) END AS p,
            CASE WHEN regexp_full_match(pe.month, '[0-9]{1,2} [0-9]{4}')
                  AND CAST(split_part(pe.month, ' ', 1) AS INT) BETWEEN 1 AND 12
                 THEN make_date(CAST(split_part(pe.month, ' ', 2) AS INT),

@@ -7,7 +7,7 @@ SELECT dealer, month, penetration, issue FROM (
                 WHEN NOT regexp_full_match(pe.month, '[0-9]{2} [0-9]{4}') THEN 'short month'
                 WHEN pe.penetration IS NOT NULL
                  AND NOT coalesce(regexp_full_match(trim(pe.penetration), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
-                                  AND TRY_CAST(trim(pe.penetration) AS DECIMAL(21, 18)) BETWEEN 0 AND 1, false)
+                                  AND TRY_CAST(trim(pe.penetration) AS DECIMAL(26, 18)) BETWEEN 0 AND 1, false)
                      THEN 'bad value'
            END AS issue
     FROM dealer_penetration pe

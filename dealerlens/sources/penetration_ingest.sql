@@ -7,7 +7,7 @@ WITH parsed AS (
                                CAST(split_part(month, ' ', 1) AS INT), 1) END AS month_start,
            penetration AS raw,
            CASE WHEN regexp_full_match(trim(penetration), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
-                THEN TRY_CAST(trim(penetration) AS DECIMAL(21, 18)) END AS penetration
+                THEN TRY_CAST(trim(penetration) AS DECIMAL(26, 18)) END AS penetration
     FROM dealer_penetration
 )
 SELECT dealer, month_start, penetration, COUNT(*) AS rows

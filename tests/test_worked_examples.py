@@ -97,3 +97,42 @@ def test_statistics_reach_the_planner(spark, sf0001):
     layout.table_statistics(spark, sf0001, prefix=catalog_prefix(sf0001))
     plan = load_tables(spark, sf0001).sales._jdf.queryExecution().optimizedPlan()
     assert plan.stats().rowCount().isDefined()
+
+
+def march(spark):
+    """Three eligible dealers with an objective of 1000; dealer c sells no tires."""
+    sales = [line("a", 3, 1000, 1), line("a", 3, 9, 2, "tire", 8), line("b", 3, 500, 3),
+             line("b", 3, 9, 4, "tire", 0), line("c", 3, 100, 5)]
+    return tables(spark, sales=sales, parts=[("brake", "Brakes"), ("tire", "Tires")],
+                  dealers=[(d, d, "West", None) for d in "abc"],
+                  objectives=[(d, "201803", "1000", "5", "6", "7") for d in "abc"],
+                  penetration=[(d, "3 2018", "0.5") for d in "abc"])
+
+
+def test_payouts_of_a_region(spark):
+    # a: 50 commission, 250 for tires, 300 as a top seller, 3 for each of 8 tires; b: 300; c: unknown.
+    own, month = march(spark), dt.date(2018, 3, 1)
+    assert [tuple(r) for r in analytics.region_payout_summary(own).collect()] == [("West", month, 3, 3, 1, 924)]
+    found = analytics.payout_to_sales_ratio(own).collect()
+    assert [tuple(r) for r in found] == [("West", month, 924, 1500, pytest.approx(0.616), 2)]
+
+
+def test_a_capped_rollup_adds_up_only_its_rows(spark):
+    own = march(spark)
+    for limit, expected in ((1, {"a": (624, 624, 624)}), (2, {"a": (624, 924, 924), "b": (300, 924, 924)})):
+        rows = R.incentive_rollup_report(own, limit=limit).collect()
+        assert {r.dealer_number: tuple(r[-3:]) for r in rows} == expected
+
+
+def test_the_five_highest_totals_win_a_bonus(spark):
+    totals = {"a": 700, "b": 600, "c": 600, "d": 500, "e": 400, "f": 300, "g": 200}
+    own = tables(spark, sales=[line(d, 3, v, i) for i, (d, v) in enumerate(totals.items())]
+                 + [line("h", 3, 1, 90), line("a", 3, 999, 91, "tire")],
+                 parts=[("brake", "Brakes"), ("tire", "Tires")],
+                 dealers=[(d, d.upper(), "West", dt.date(2017, 1, 1) if d == "a" else None) for d in totals]
+                 + [("h", "H", "East", None)])
+    found = [(r.dealer_region, r.dealer_number, r.dealer_name, r.total_sales, r.additional_incentive)
+             for r in R.top_dealer_bonus_report(own).collect()]
+    assert found[0] == ("East", "h", "H", 1, 300)
+    assert sorted(found[1:]) == [("West", d, d.upper(), totals[d], 300) for d in "abcdef"]
+    assert [f[3] for f in found[1:]] == [700, 600, 600, 500, 400, 300]
