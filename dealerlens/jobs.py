@@ -24,6 +24,8 @@ from dealerlens.plans import analytics as A
 from dealerlens.plans import assortment as AG
 from dealerlens.plans import checks as C
 from dealerlens.plans import forecast as FC
+from dealerlens.plans import part_suggestions as PS
+from dealerlens.plans import payout_forecast as PF
 from dealerlens.plans import payouts as P
 from dealerlens.plans import reports as R
 from dealerlens.plans import runs as U
@@ -299,6 +301,16 @@ def payout_error_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.payout_error_bridge(_t(spark, tables_dir))
 
 
+def incentive_cost_forecast(spark: SparkSession, tables_dir: str,
+                            first_cutoff: dt.date = PF.FIRST_CUTOFF) -> DataFrame:
+    return PF.incentive_cost_forecast(A.region_payout_summary(_t(spark, tables_dir)), first_cutoff)
+
+
+def part_class_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return PS.part_class_suggestions(t.sales, t.parts, parts_rows=t.lookup_rows("part_catalog"))
+
+
 def dealer_assortment_gaps(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2018, 1, 1),
                            end: dt.date = dt.date(2019, 1, 1), k: int = 20) -> DataFrame:
     t = _t(spark, tables_dir)
