@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import os
 from collections import Counter
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,6 +20,7 @@ from dealerlens.sources import export as E
 from dealerlens.sources import ingest as I
 from dealerlens.sources import layout as L
 from dealerlens.sources import store
+from dealerlens.sources.schemas import DEALER_SALES
 from dealerlens.sources.tables import dealer_period_sales, load_tables
 from tests.helpers import assert_same_rows, duck, spark_rows
 
@@ -179,6 +181,26 @@ def test_incremental_merge_equals_latest_versions_with_restarts(spark, odd_dir,
     assert again.count() == merged.count()
 
 
+def test_a_batch_rewrites_only_the_ranges_it_has_lines_for(spark, scratch_dir):
+    def line(number, day, value):
+        return (number, "1", "p", dt.date(2018, 1, 1), Decimal(value), 1, dt.datetime(2018, 1, day, tzinfo=dt.timezone.utc))
+
+    # Ids 0 to 9 are one range; line 12 is corrected on day 3, and line 1 delivered twice.
+    rows = [line(1, 1, 10), line(1, 1, 10), line(12, 1, 20), line(25, 2, 30), line(12, 3, 21), line(-3, 3, 5)]
+    sales = spark.createDataFrame(rows, DEALER_SALES)
+    merged = U.sales_incremental_merge(sales, scratch_dir, dt.timedelta(days=1), ids_per_range=10)
+    assert_same_rows(spark_rows(merged), [line(1, 1, 10), line(25, 2, 30), line(12, 3, 21), line(-3, 3, 5)])
+    written = spark.read.parquet(os.path.join(scratch_dir, "ranges"))
+    found = [sorted(r.id_range for r in written.where(F.col("version") == v.version).select("id_range").distinct().collect())
+             for v in written.select("version").distinct().orderBy("version").collect()]
+    assert found == [[0, 1], [2], [-1, 1]]
+    assert "Aggregate" not in merged._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_incremental_merge_of_no_lines(spark, scratch_dir):
+    assert U.sales_incremental_merge(spark.createDataFrame([], DEALER_SALES), scratch_dir).collect() == []
+
+
 def test_dealer_period_sales_ranges_compose(spark, sf001):
     sales = load_tables(spark, sf001).sales
     d = "77979"
