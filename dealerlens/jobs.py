@@ -24,10 +24,12 @@ from dealerlens.plans import analytics as A
 from dealerlens.plans import assortment as AG
 from dealerlens.plans import checks as C
 from dealerlens.plans import forecast as FC
+from dealerlens.plans import growth_drivers as GD
 from dealerlens.plans import part_suggestions as PS
 from dealerlens.plans import payout_forecast as PF
 from dealerlens.plans import payouts as P
 from dealerlens.plans import reports as R
+from dealerlens.plans import returns as RT
 from dealerlens.plans import runs as U
 from dealerlens.plans import segments as SG
 from dealerlens.session import fresh_output_dir
@@ -311,6 +313,15 @@ def part_class_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PS.part_class_suggestions(t.sales, t.parts, parts_rows=t.lookup_rows("part_catalog"))
 
 
+def region_growth_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return GD.region_growth_drivers(t.sales, t.dealers, t.lookup_rows("dealer_master"))
+
+
+def returned_sales_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RT.returned_sales_trace(_t(spark, tables_dir).sales)
+
+
 def dealer_assortment_gaps(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2018, 1, 1),
                            end: dt.date = dt.date(2019, 1, 1), k: int = 20) -> DataFrame:
     t = _t(spark, tables_dir)
