@@ -36,14 +36,16 @@ def returned_sales_trace(sales: DataFrame) -> DataFrame:
              .withColumns({"end": F.when(is_return, F.col("returned") - F.col("missing")).otherwise(F.col("sold")),
                            "own_missing": F.col("missing") - F.lag("missing", 1, 0).over(in_time)}))
 
-    by_end = Window.partitionBy(*key).orderBy("end", "is_return", "calendardate", "sale_id")
-    ahead = by_end.rowsBetween(0, Window.unboundedFollowing)
+    # Latest end first: the next sale and return are then the last ones met, so each
+    # line is looked at once however many lines its part has.
+    from_last = Window.partitionBy(*key).orderBy(*(F.desc(c) for c in ("end", "is_return", "calendardate", "sale_id")))
+    met = from_last.rowsBetween(Window.unboundedPreceding, 0)
     line = F.struct("sale_id", "calendardate", "value", count.alias("units"))
     pairs = lines.select(
         *key, "own_missing", line.alias("line"),
-        (F.col("end") - F.lag("end", 1, 0).over(by_end)).alias("taken"),
-        F.first(F.when(~F.col("is_return"), line), ignorenulls=True).over(ahead).alias("sale"),
-        F.first(F.when(F.col("is_return"), line), ignorenulls=True).over(ahead).alias("back"))
+        (F.col("end") - F.lead("end", 1, 0).over(from_last)).alias("taken"),
+        F.last(F.when(~F.col("is_return"), line), ignorenulls=True).over(met).alias("sale"),
+        F.last(F.when(F.col("is_return"), line), ignorenulls=True).over(met).alias("back"))
     matched = F.when((F.col("taken") > 0) & F.col("back").isNotNull(), F.struct(
         F.col("back").alias("back"), F.col("sale").alias("sale"), F.col("taken").alias("units")))
     unmatched = F.when(F.col("own_missing") > 0, F.struct(

@@ -61,6 +61,12 @@ def test_trace_of_many_returns_of_few_parts(spark):
     assert returned_sales_trace(sales.limit(0)).collect() == []
 
 
+def test_trace_looks_at_each_line_of_a_part_once(spark):
+    plan = returned_sales_trace(spark.createDataFrame([], DEALER_SALES))._jdf.queryExecution().executedPlan().toString()
+    # A window up to the last row would go through all later lines again for every line.
+    assert "unboundedpreceding$()" in plan and "unboundedfollowing$()" not in plan
+
+
 def plain_drivers(sales, dealers):
     regions = defaultdict(list)
     for d in dealers:
