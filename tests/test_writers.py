@@ -197,6 +197,17 @@ def test_a_batch_rewrites_only_the_ranges_it_has_lines_for(spark, scratch_dir):
     assert "Aggregate" not in merged._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_a_batch_writes_only_its_own_lines(spark, scratch_dir):
+    start = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, "1", "p", dt.date(2018, 1, 1), Decimal(day), 1, start + dt.timedelta(days=day))
+            for day in range(5) for i in (day, day + 1)]
+    sales = spark.createDataFrame(rows, DEALER_SALES)
+    merged = U.sales_incremental_merge(sales, scratch_dir, dt.timedelta(days=1))
+    assert_same_rows(spark_rows(merged), spark_rows(latest_versions(sales)))
+    assert_same_rows(spark_rows(U.merged_sales(spark, scratch_dir)), spark_rows(latest_versions(sales)))
+    assert spark.read.parquet(os.path.join(scratch_dir, "ranges")).count() == len(rows)
+
+
 def test_incremental_merge_of_no_lines(spark, scratch_dir):
     assert U.sales_incremental_merge(spark.createDataFrame([], DEALER_SALES), scratch_dir).collect() == []
 
