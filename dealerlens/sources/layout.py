@@ -112,8 +112,10 @@ def join_key_layout(tables: DealerTables, out_dir: str, buckets: int = 16,
     written = []
     for name, df in frames.items():
         qualified = f"{database}.{prefix}{name}" if database else f"{prefix}{name}"
-        # One task for each bucket, so that a bucket is one sorted file.
-        (df.repartition(buckets, *BUCKET_COLUMNS[name]).write.mode("overwrite")
+        # Tasks take the buckets in key order, and a large one, such as that of a
+        # dealer with a tenth of all lines, is split by its keys into several files.
+        bucket = F.pmod(F.hash(*BUCKET_COLUMNS[name]), F.lit(buckets))
+        (df.repartitionByRange(bucket, *JOIN_KEYS[name]).write.mode("overwrite")
          .bucketBy(buckets, *BUCKET_COLUMNS[name])
          .sortBy(*JOIN_KEYS[name])
          .option("path", os.path.join(out_dir, name, version))

@@ -20,8 +20,8 @@ from dealerlens.sources import export as E
 from dealerlens.sources import ingest as I
 from dealerlens.sources import layout as L
 from dealerlens.sources import store
-from dealerlens.sources.schemas import DEALER_SALES
-from dealerlens.sources.tables import dealer_period_sales, load_tables
+from dealerlens.sources.schemas import DEALER_SALES, SCHEMAS
+from dealerlens.sources.tables import DealerTables, dealer_period_sales, load_tables
 from tests.helpers import assert_same_rows, duck, spark_rows
 
 
@@ -92,6 +92,27 @@ def test_join_key_layout_registers_bucketed_tables(spark, sf0001, scratch_dir):
     assert again == out
 
 
+def test_a_dealer_with_most_lines_is_written_by_several_tasks(spark, scratch_dir):
+    # Made up for the test: one dealer holds nearly all lines.
+    sales = spark.range(400_000).selectExpr(
+        "id AS sale_id", "if(id % 50 = 0, string(id % 7), '77') AS dealernumber", "string(xxhash64(id)) AS part_number",
+        "date_add(date'2018-01-01', int(id % 300)) AS calendardate", "CAST(id AS DECIMAL(16,2)) AS value",
+        "1 AS units", "timestamp_seconds(id) AS loaded_at")
+    none = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
+    t = DealerTables(sales, none["part_catalog"], none["dealer_master"], none["dealer_objectives"],
+                     none["dealer_penetration"])
+    L.join_key_layout(t, scratch_dir, buckets=4, prefix="hot_")
+    files = glob.glob(os.path.join(scratch_dir, "dealer_sales", "*", "*.parquet"))
+    assert max(pq.read_metadata(f).num_rows for f in files) < 200_000
+    _files_sorted(os.path.join(scratch_dir, "dealer_sales"), ["dealernumber", "calendardate"])
+    # Each dealer's lines are still in one bucket, which a file's name ends in.
+    buckets = {(d, f.split("_")[-1].split(".")[0]) for f in files
+               for d in set(pq.read_table(f, columns=["dealernumber"])["dealernumber"].to_pylist())}
+    assert len(buckets) == len({d for d, _ in buckets}) == 8
+    assert Counter(spark_rows(spark.table("hot_dealer_sales").groupBy("dealernumber").count())) == Counter(
+        spark_rows(sales.groupBy("dealernumber").count()))
+
+
 def test_table_statistics_exact_counts(spark, odd_dir):
     stats = {(r.table_name, r.column_name): r for r in jobs.table_statistics(spark, odd_dir).collect()}
     con = duck(odd_dir)
