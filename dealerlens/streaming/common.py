@@ -1,57 +1,33 @@
-"""Stream sources, version deltas and committed snapshot sinks.
+"""Stream sources and committed running totals.
 
-Version deltas
+Running totals
     Later versions of a sale line must replace earlier ones in every running
-    total, whatever order the versions arrive in.  ``version_deltas`` keeps,
-    per block of consecutive sale ids (a fine-grained key, so state is spread
-    evenly and bounded per key), the latest version of each line seen in the
-    checkpointed state store and emits a
-    retraction of the old version plus the new version whenever a later
-    version arrives; earlier or equal versions emit nothing.  Summing the
-    deltas downstream gives totals over current versions only.
-
-Snapshot sinks
-    Aggregations run in complete mode and every micro-batch result is
-    published as a committed snapshot named after its batch id.  A batch
-    replayed after a failure finds its commit and is skipped, so the sink is
-    exactly-once; readers take the latest committed snapshot.
+    total, whatever order the versions arrive in.  Each micro-batch adds its
+    lines to a stored table of latest versions
+    (:mod:`dealerlens.sources.line_table`) and only what that changed, new
+    lines less the ones they replace, to the totals of the batch before.
+
+Snapshots
+    Every micro-batch publishes its complete result as a committed snapshot
+    named after its batch id.  One commit marker covers lines, totals and
+    result, so a batch replayed after a failure finds its commit and is
+    skipped, and one that was stopped half way left nothing behind that
+    counts; readers take the latest committed snapshot.
 """
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dealerlens.sources import store
+from dealerlens.sources.line_table import add_lines, committed_versions, line_changes
 from dealerlens.sources.schemas import DEALER_SALES
 
-# Sale ids are grouped into blocks of consecutive ids; one state entry per
-# block holds the latest version of each of its (at most BLOCK) sale ids.  The
-# state per key stays bounded while each Python call handles a whole block's
-# rows of a micro-batch as one Arrow batch.
-BLOCK = 1024
-VERSION_FIELDS = ["sale_id", "loaded_micros", "dealernumber", "month_start", "part_number",
-                  "cents", "units", "has_value", "has_units"]
-VERSION_STATE = "versions STRING"
-# One row per change to the running totals: +1 for a new current version,
-# -1 (with negated measures) for the version it replaces.
-DELTA_SCHEMA = ("dealernumber STRING, month_start STRING, part_number STRING, "
-                "d_cents LONG, d_units LONG, d_lines INT, d_values INT, d_unit_values INT")
-DELTA_COLUMNS = ["dealernumber", "month_start", "part_number", "d_cents", "d_units", "d_lines",
-                 "d_values", "d_unit_values"]
-_MEASURES = ["cents", "units", "has_value", "has_units"]
-
-
-def sale_block(col: str = "sale_id") -> F.Column:
-    return F.floor(F.col(col) / BLOCK)
-
 
 def sales_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Sale lines arriving as Parquet files in the folder ``path``, each read once.
@@ -69,78 +45,7 @@ def sales_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
-def versioned_lines(stream: DataFrame) -> DataFrame:
-    """The columns the version state needs, computed on the JVM side."""
-    return stream.select(
-        sale_block().alias("sale_block"),
-        "sale_id",
-        F.unix_micros("loaded_at").alias("loaded_micros"),
-        "dealernumber",
-        F.date_format(F.trunc("calendardate", "month"), "yyyy-MM-dd").alias("month_start"),
-        "part_number",
-        F.coalesce((F.col("value") * 100).cast("long"), F.lit(0).cast("long")).alias("cents"),
-        F.coalesce(F.col("units").cast("long"), F.lit(0).cast("long")).alias("units"),
-        F.col("value").isNotNull().cast("int").alias("has_value"),
-        F.col("units").isNotNull().cast("int").alias("has_units"))
-
-
-def plain(value):
-    """JSON encoder fallback for numpy scalars."""
-    return value.item() if hasattr(value, "item") else str(value)
-
-
-def _load_versions(state: GroupState) -> pd.DataFrame:
-    if state.exists and state.get[0]:
-        return pd.DataFrame(json.loads(state.get[0]), columns=VERSION_FIELDS)
-    return pd.DataFrame(columns=VERSION_FIELDS)
-
-
-def _deltas(rows: pd.DataFrame, sign: int) -> pd.DataFrame:
-    out = rows[["dealernumber", "month_start", "part_number"]].copy()
-    out["d_cents"] = sign * rows["cents"].astype("int64")
-    out["d_units"] = sign * rows["units"].astype("int64")
-    out["d_lines"] = sign
-    out["d_values"] = sign * rows["has_value"].astype("int32")
-    out["d_unit_values"] = sign * rows["has_units"].astype("int32")
-    return out
-
-
-def _replace_versions(key: tuple, batches: Iterator[pd.DataFrame],
-                      state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    incoming = pd.concat(frames)[VERSION_FIELDS]
-    # Latest arriving version per sale id (equal load times are identical copies).
-    incoming = incoming.sort_values("loaded_micros", kind="stable").drop_duplicates(
-        "sale_id", keep="last")
-    known = _load_versions(state)
-    merged = incoming.merge(known[["sale_id", "loaded_micros"]].rename(
-        columns={"loaded_micros": "known_micros"}), on="sale_id", how="left")
-    newer = merged[merged["known_micros"].isna()
-                   | (merged["loaded_micros"] > merged["known_micros"])][VERSION_FIELDS]
-    if newer.empty:
-        return
-    replaced = known[known["sale_id"].isin(newer["sale_id"])]
-    kept = known[~known["sale_id"].isin(newer["sale_id"])]
-    current = pd.concat([kept, newer])
-    state.update((json.dumps(current.astype(object).where(current.notna(), None)
-                             .values.tolist(), default=plain),))
-    out = pd.concat([_deltas(replaced, -1), _deltas(newer, +1)])
-    out["part_number"] = out["part_number"].astype(object).where(out["part_number"].notna(), None)
-    yield out[DELTA_COLUMNS].astype({"d_lines": "int32", "d_values": "int32",
-                                     "d_unit_values": "int32"})
-
-
-def version_deltas(stream: DataFrame) -> DataFrame:
-    """Changes to running totals as later versions of sale lines arrive."""
-    return (versioned_lines(stream)
-            .groupBy("sale_block")
-            .applyInPandasWithState(_replace_versions, DELTA_SCHEMA, VERSION_STATE, "append",
-                                    GroupStateTimeout.NoTimeout))
-
-
-# --- snapshot sink -----------------------------------------------------------------
+# --- running totals and snapshots -----------------------------------------------------------------
 
 def _batch_version(batch_id: int) -> str:
     return f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
@@ -153,19 +58,41 @@ def batch_committed(spark: SparkSession, out_dir: str, batch_id: int) -> bool:
     return markers.where(F.col("version").startswith(f"{batch_id:012d}-")).limit(1).count() > 0
 
 
-def snapshot_sink(out_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function publishing each complete result as a snapshot."""
+def totals_sink(out_dir: str, keys: list[str],
+                changes: Callable[[DataFrame, list[str], str], DataFrame],
+                result: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` function that keeps totals per ``keys`` and publishes their ``result``.
+
+    ``changes(batch, earlier, version)`` stores what the batch adds to the state
+    and returns how it changes the totals, which are sums except for columns
+    named ``max_...``.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_committed(spark, out_dir, batch_id):
+        earlier = committed_versions(spark, out_dir)
+        if any(v.startswith(f"{batch_id:012d}-") for v in earlier):
             return
-        result = transform(batch) if transform is not None else batch
         version = _batch_version(batch_id)
-        result.write.mode("errorifexists").parquet(store.version_path(out_dir, version))
+        changed = changes(batch, earlier, version)
+        if earlier:
+            changed = changed.unionByName(spark.read.parquet(os.path.join(out_dir, "totals", earlier[-1])))
+        totals = os.path.join(out_dir, "totals", version)
+        (changed.groupBy(*keys)
+         .agg(*((F.max if c.startswith("max_") else F.sum)(c).alias(c) for c in changed.columns if c not in keys))
+         .write.mode("errorifexists").parquet(totals))
+        result(spark.read.parquet(totals)).write.mode("errorifexists").parquet(store.version_path(out_dir, version))
         store.commit(spark, out_dir, version, note=str(batch_id))
     return sink
 
 
+def version_changes(out_dir: str, measures: Callable[[DataFrame], DataFrame]):
+    """The ``changes`` of totals over current versions; ``measures`` gets lines with their ``sign``."""
+    def changes(batch: DataFrame, earlier: list[str], version: str) -> DataFrame:
+        add_lines(batch, out_dir, earlier, version)
+        return measures(line_changes(batch.sparkSession, out_dir, [*earlier, version]))
+    return changes
+
+
 def read_snapshot(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     path = store.current_path(spark, out_dir)
     if path is None:

@@ -8,16 +8,11 @@ sink.  Restarting with the same output folder resumes from the checkpoint.
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 import os
-from collections.abc import Iterator
 from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dealerlens.functions.dates import month_start, utc_wall_clock
 from dealerlens.operators.catalog import part_classes
@@ -31,8 +26,7 @@ from dealerlens.sources import store
 from dealerlens.sources.schemas import SALE_COLUMNS
 from dealerlens.sources.tables import DealerTables
 from dealerlens.streaming.common import (batch_committed, job_dirs, read_snapshot, run_to_end,
-                                         sale_block, sales_stream, snapshot_sink,
-                                         version_deltas)
+                                         sales_stream, totals_sink, version_changes)
 
 
 def _money_from_cents(c: str) -> F.Column:
@@ -47,7 +41,7 @@ DEALER_MONTH_SCHEMA = ("dealernumber STRING, month_start DATE, total_sales DECIM
 
 def _dealer_month_result(agg: DataFrame) -> DataFrame:
     return (agg.where(F.col("lines") > 0)
-            .select("dealernumber", F.to_date("month_start").alias("month_start"),
+            .select("dealernumber", "month_start",
                     F.when(F.col("values") > 0, _money_from_cents("cents")).alias("total_sales"),
                     F.when(F.col("unit_values") > 0, F.col("units")).alias("total_units"),
                     F.col("lines").cast("long").alias("lines")))
@@ -57,13 +51,19 @@ def streaming_dealer_month_sales(spark: SparkSession, source: str, out_dir: str,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Dealer-month totals kept current as sale lines (and corrections) arrive."""
     checkpoint, sink = job_dirs(out_dir)
-    deltas = version_deltas(sales_stream(spark, source, max_files_per_trigger))
-    agg = (deltas.groupBy("dealernumber", "month_start")
-           .agg(F.sum("d_cents").alias("cents"), F.sum("d_units").alias("units"),
-                F.sum("d_lines").alias("lines"), F.sum("d_values").alias("values"),
-                F.sum("d_unit_values").alias("unit_values")))
-    run_to_end(agg.writeStream.outputMode("complete")
-               .foreachBatch(snapshot_sink(sink, _dealer_month_result)), checkpoint)
+
+    def measures(lines: DataFrame) -> DataFrame:
+        sign = F.col("sign")
+        return lines.select("dealernumber", month_start("calendardate").alias("month_start"),
+                            (sign * (F.col("value") * 100).cast("long")).alias("cents"),
+                            (sign * F.col("units").cast("long")).alias("units"),
+                            sign.alias("lines"),
+                            F.when(F.col("value").isNotNull(), sign).alias("values"),
+                            F.when(F.col("units").isNotNull(), sign).alias("unit_values"))
+
+    run_to_end(sales_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(
+        totals_sink(sink, ["dealernumber", "month_start"], version_changes(sink, measures),
+                    _dealer_month_result)), checkpoint)
     return read_snapshot(spark, sink, DEALER_MONTH_SCHEMA)
 
 
@@ -79,7 +79,7 @@ def _leaderboard(k: int):
                       Window.partitionBy("month_start")
                       .orderBy(F.desc("tire_units"), F.asc("dealernumber"))))
                   .where(F.col("position") <= k))
-        return ranked.select(F.to_date("month_start").alias("month_start"),
+        return ranked.select("month_start",
                              F.col("position").cast("int").alias("position"), "dealernumber",
                              F.col("tire_units").cast("long").alias("tire_units"))
     return result
@@ -91,14 +91,17 @@ def streaming_tire_leaderboard(spark: SparkSession, source: str, parts: DataFram
     checkpoint, sink = job_dirs(out_dir)
     tires = broadcast_if_small(part_classes(parts).where(F.col("tire_listings") > 0)
                                .select("part_number", F.col("tire_listings").alias("w")))
-    deltas = version_deltas(sales_stream(spark, source, max_files_per_trigger))
-    agg = (deltas.join(tires, "part_number")
-           .groupBy("month_start", "dealernumber")
-           .agg(F.sum(F.col("d_units") * F.col("w")).alias("tire_units"),
-                F.sum(F.col("d_unit_values") * F.col("w")).alias("unit_values"),
-                F.sum(F.col("d_lines") * F.col("w")).alias("pairs")))
-    run_to_end(agg.writeStream.outputMode("complete")
-               .foreachBatch(snapshot_sink(sink, _leaderboard(k))), checkpoint)
+
+    def measures(lines: DataFrame) -> DataFrame:
+        pairs = F.col("sign") * F.col("w")
+        return lines.join(tires, "part_number").select(
+            month_start("calendardate").alias("month_start"), "dealernumber",
+            (pairs * F.col("units")).alias("tire_units"),
+            F.when(F.col("units").isNotNull(), pairs).alias("unit_values"), pairs.alias("pairs"))
+
+    run_to_end(sales_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(
+        totals_sink(sink, ["month_start", "dealernumber"], version_changes(sink, measures),
+                    _leaderboard(k))), checkpoint)
     return read_snapshot(spark, sink, LEADERBOARD_SCHEMA)
 
 
@@ -276,48 +279,49 @@ def streaming_incentive_refresh(spark: SparkSession, source: str, static: Dealer
 
 # --- load monitor ---------------------------------------------------------------------
 
-MONITOR_STATE = "loads STRING"
-MONITOR_DELTA = ("load_date STRING, d_rows INT, d_repeats INT, d_corrections INT, "
-                 "age_days INT, sale_month STRING")
-_MONITOR_COLUMNS = ["load_date", "d_rows", "d_repeats", "d_corrections", "age_days", "sale_month"]
-
-
-def _utc_day(micros: int) -> str:
-    return (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=int(micros))).date().isoformat()
+def _load_changes(out_dir: str):
+    """How a batch changes the totals per load day and sale month.
 
-
-def _classify_loads(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """Classify arriving rows of one block of sale ids as new, repeat or correction.
-
-    State: per sale id, how many rows arrived at each load time.  A row is a
-    repeat when its load time was already seen for its sale id, and a
-    correction when an earlier load time was; when an earlier version turns
-    up late, the rows at the previous first load become corrections.
+    The loads seen of each sale line, and how many copies came at each load
+    time, are stored batch by batch.  A batch only changes how the loads of its
+    own lines count: copies after the first are repeats, and all that came
+    after the line's first load time are corrections, also if that turns up late.
     """
-    seen: dict[str, dict[str, int]] = json.loads(state.get[0]) if state.exists else {}
-    out = []
-    for pdf in batches:
-        for sid, lm, day, age, month in zip(pdf["sale_id"], pdf["lm"], pdf["load_date"],
-                                            pdf["age_days"], pdf["sale_month"]):
-            loads = seen.setdefault(str(int(sid)), {})
-            lm = int(lm)
-            first = min((int(m) for m in loads), default=None)
-            repeat = 1 if str(lm) in loads else 0
-            correction = 0
-            if first is not None and lm > first:
-                correction = 1
-            elif first is not None and lm < first:
-                out.append((_utc_day(first), 0, 0, loads[str(first)], None, None))
-            loads[str(lm)] = loads.get(str(lm), 0) + 1
-            out.append((day, 1, repeat, correction, int(age), month))
-    state.update((json.dumps(seen),))
-    if out:
-        yield pd.DataFrame(out, columns=_MONITOR_COLUMNS).astype(
-            {"d_rows": "int32", "d_repeats": "int32", "d_corrections": "int32",
-             "age_days": "Int32"})
-
+    seen = os.path.join(out_dir, "seen")
 
+    def changes(batch: DataFrame, earlier: list[str], version: str) -> DataFrame:
+        spark = batch.sparkSession
+        load_day = F.to_date(utc_wall_clock("loaded_at", session_time_zone(spark)))
+        (batch.repartition("sale_id").groupBy("sale_id", "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
+         .write.mode("errorifexists").parquet(os.path.join(seen, version)))
+        new = spark.read.schema(SEEN_SCHEMA).parquet(os.path.join(seen, version))
+        loads = new.withColumn("before", F.lit(0).cast("long"))
+        if earlier:
+            held = spark.read.schema(SEEN_SCHEMA).parquet(*(os.path.join(seen, v) for v in earlier))
+            loads = loads.unionByName(held.join(new, "sale_id", "left_semi").withColumn("before", F.col("copies")))
+        line = Window.partitionBy("sale_id")
+        copies, before, at = F.col("copies"), F.col("before"), F.col("loaded_at")
+        counted = (loads.repartition("sale_id").groupBy("sale_id", "loaded_at")
+                   .agg(F.sum("copies").alias("copies"), F.sum("before").alias("before"))
+                   .withColumns({"first": F.min("loaded_at").over(line),
+                                 "first_before": F.min(F.when(before > 0, at)).over(line)}))
+        again = counted.select(
+            load_day.alias("load_date"), F.lit(None).cast("date").alias("sale_month"),
+            F.lit(0).cast("long").alias("rows"),
+            (copies - 1 - F.greatest(before - 1, F.lit(0))).alias("repeats"),
+            (F.when(at > F.col("first"), copies).otherwise(0)
+             - F.when(at > F.col("first_before"), before).otherwise(0)).alias("corrections"),
+            F.lit(None).cast("int").alias("max_age_days"))
+        arrived = batch.select(
+            load_day.alias("load_date"), month_start("calendardate").alias("sale_month"),
+            F.lit(1).cast("long").alias("rows"), F.lit(0).cast("long").alias("repeats"),
+            F.lit(0).cast("long").alias("corrections"),
+            F.datediff(load_day, "calendardate").alias("max_age_days"))
+        return arrived.unionByName(again)
+    return changes
+
+
+SEEN_SCHEMA = "sale_id BIGINT, loaded_at TIMESTAMP, copies BIGINT"
 MONITOR_SCHEMA = ("load_date DATE, rows BIGINT, repeats BIGINT, corrections BIGINT, "
                   "max_age_days INT, months_touched BIGINT")
 
@@ -330,7 +334,7 @@ def _monitor_result(agg: DataFrame) -> DataFrame:
                     F.max("max_age_days").alias("max_age_days"),
                     F.count(F.when(F.col("sale_month").isNotNull() & (F.col("rows") > 0),
                                    F.lit(1))).alias("months_touched")))
-    return per_day.select(F.to_date("load_date").alias("load_date"),
+    return per_day.select("load_date",
                           F.col("rows").cast("long").alias("rows"),
                           F.col("repeats").cast("long").alias("repeats"),
                           F.col("corrections").cast("long").alias("corrections"),
@@ -342,29 +346,12 @@ def streaming_load_monitor(spark: SparkSession, source: str, out_dir: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Per UTC load day: rows, re-deliveries, corrections, oldest sale and months touched.
 
-    The seen load times of each sale id live in the checkpointed state (per
-    block of consecutive ids),
-    so a re-delivery or correction is recognised whatever batch it arrives in.
+    The seen load times of each sale id are stored with every batch, so a
+    re-delivery or correction is recognised whatever batch it arrives in.
     The stream keeps totals per load day and sale month (a bounded key set);
     each published snapshot rolls them up to load days.
     """
     checkpoint, sink = job_dirs(out_dir)
-    tz = session_time_zone(spark)
-    stream = sales_stream(spark, source, max_files_per_trigger)
-    load_day = F.to_date(utc_wall_clock("loaded_at", tz))
-    lines = stream.select(sale_block().alias("sale_block"), "sale_id",
-                          F.unix_micros("loaded_at").alias("lm"),
-                          F.date_format(load_day, "yyyy-MM-dd").alias("load_date"),
-                          F.datediff(load_day, "calendardate").alias("age_days"),
-                          F.date_format(F.trunc("calendardate", "month"), "yyyy-MM")
-                          .alias("sale_month"))
-    deltas = (lines.groupBy("sale_block")
-              .applyInPandasWithState(_classify_loads, MONITOR_DELTA, MONITOR_STATE, "append",
-                                      GroupStateTimeout.NoTimeout))
-    agg = (deltas.groupBy("load_date", "sale_month")
-           .agg(F.sum("d_rows").alias("rows"), F.sum("d_repeats").alias("repeats"),
-                F.sum("d_corrections").alias("corrections"),
-                F.max("age_days").alias("max_age_days")))
-    run_to_end(agg.writeStream.outputMode("complete")
-               .foreachBatch(snapshot_sink(sink, _monitor_result)), checkpoint)
+    run_to_end(sales_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(
+        totals_sink(sink, ["load_date", "sale_month"], _load_changes(sink), _monitor_result)), checkpoint)
     return read_snapshot(spark, sink, MONITOR_SCHEMA)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 import time
@@ -13,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from dealerlens.plans.reports import total_incentive_report
+from dealerlens.sources.schemas import PART_CATALOG
 from dealerlens.sources.tables import load_tables
 from dealerlens.sql import reference_sql
 from dealerlens.streaming import queries as S
@@ -73,6 +75,30 @@ def test_load_monitor_any_order_with_restart(spark, odd_dir, source_dir, scratch
     assert_same_rows(spark_rows(got), _expected(odd_dir, "streaming_load_monitor"))
 
 
+def _holds_state_by_line(out_dir, per_batch):
+    """Each batch stored its own lines once, and Spark's checkpoint holds none."""
+    assert not os.path.exists(os.path.join(out_dir, "checkpoint", "state"))
+    folders = glob.glob(os.path.join(out_dir, "sink", per_batch))
+    assert sorted(pq.read_table(f, columns=["sale_id"]).num_rows for f in folders) == [100, 100, 100]
+
+
+def _three_batches(spark, folder):
+    # Made up for the test: 100 lines, delivered again, then corrected.
+    for day in (1, 1, 2):
+        spark.range(100).selectExpr(
+            "id AS sale_id", "'7' AS dealernumber", "'p' AS part_number", "date'2018-01-01' AS calendardate",
+            f"CAST({day} AS DECIMAL(16,2)) AS value", f"{day} AS units",
+            f"timestamp'2018-01-0{day} 12:00:00' AS loaded_at").coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_leaderboard_stores_only_a_batchs_own_lines(spark, source_dir, scratch_dir):
+    _three_batches(spark, source_dir)
+    parts = spark.createDataFrame([("p", "Winter tires")], PART_CATALOG)
+    got = S.streaming_tire_leaderboard(spark, source_dir, parts, scratch_dir, max_files_per_trigger=1)
+    assert [r[1:] for r in spark_rows(got)] == [(1, "7", 200)]
+    _holds_state_by_line(scratch_dir, "ranges/version=*")
+
+
 def test_quarantine_routes_every_row_exactly_once(spark, odd_dir, source_dir, scratch_dir):
     table, pieces = shuffled_pieces(os.path.join(odd_dir, "dealer_sales.parquet"), 4, seed=2)
     _write_files(table, pieces[:2], source_dir)
