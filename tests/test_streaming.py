@@ -99,6 +99,13 @@ def test_leaderboard_stores_only_a_batchs_own_lines(spark, source_dir, scratch_d
     _holds_state_by_line(scratch_dir, "ranges/version=*")
 
 
+def test_dealer_month_sales_store_only_a_batchs_own_lines(spark, source_dir, scratch_dir):
+    _three_batches(spark, source_dir)
+    got = S.streaming_dealer_month_sales(spark, source_dir, scratch_dir, max_files_per_trigger=1)
+    assert [(r.total_sales, r.total_units, r.lines) for r in got.collect()] == [(200, 200, 100)]
+    _holds_state_by_line(scratch_dir, "ranges/version=*")
+
+
 def test_quarantine_routes_every_row_exactly_once(spark, odd_dir, source_dir, scratch_dir):
     table, pieces = shuffled_pieces(os.path.join(odd_dir, "dealer_sales.parquet"), 4, seed=2)
     _write_files(table, pieces[:2], source_dir)
