@@ -106,6 +106,14 @@ def test_dealer_month_sales_store_only_a_batchs_own_lines(spark, source_dir, scr
     _holds_state_by_line(scratch_dir, "ranges/version=*")
 
 
+def test_load_monitor_stores_only_a_batchs_own_loads(spark, source_dir, scratch_dir):
+    _three_batches(spark, source_dir)
+    got = S.streaming_load_monitor(spark, source_dir, scratch_dir, max_files_per_trigger=1)
+    assert sorted((str(r[0]), *r[1:]) for r in spark_rows(got)) == [
+        ("2018-01-01", 200, 100, 0, 0, 1), ("2018-01-02", 100, 0, 100, 1, 1)]
+    _holds_state_by_line(scratch_dir, "seen/*")
+
+
 def test_quarantine_routes_every_row_exactly_once(spark, odd_dir, source_dir, scratch_dir):
     table, pieces = shuffled_pieces(os.path.join(odd_dir, "dealer_sales.parquet"), 4, seed=2)
     _write_files(table, pieces[:2], source_dir)
