@@ -282,35 +282,36 @@ def streaming_incentive_refresh(spark: SparkSession, source: str, static: Dealer
 def _load_changes(out_dir: str):
     """How a batch changes the totals per load day and sale month.
 
-    The loads seen of each sale line, and how many copies came at each load
-    time, are stored batch by batch.  A batch only changes how the loads of its
-    own lines count: copies after the first are repeats, and all that came
-    after the line's first load time are corrections, also if that turns up late.
+    The id and load time of every line are stored batch by batch, as they
+    arrive.  A batch only changes how the loads of its own lines count: copies
+    after the first are repeats, and all that came after the line's first load
+    time are corrections, also if that turns up late.
     """
     seen = os.path.join(out_dir, "seen")
 
     def changes(batch: DataFrame, earlier: list[str], version: str) -> DataFrame:
         spark = batch.sparkSession
         load_day = F.to_date(utc_wall_clock("loaded_at", session_time_zone(spark)))
-        (batch.repartition("sale_id").groupBy("sale_id", "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
+        (batch.select("sale_id", F.unix_micros("loaded_at").alias("micros"))
          .write.mode("errorifexists").parquet(os.path.join(seen, version)))
         new = spark.read.schema(SEEN_SCHEMA).parquet(os.path.join(seen, version))
-        loads = new.withColumn("before", F.lit(0).cast("long"))
+        loads = new.withColumn("held", F.lit(False))
         if earlier:
             held = spark.read.schema(SEEN_SCHEMA).parquet(*(os.path.join(seen, v) for v in earlier))
-            loads = loads.unionByName(held.join(new, "sale_id", "left_semi").withColumn("before", F.col("copies")))
-        line = Window.partitionBy("sale_id")
-        copies, before, at = F.col("copies"), F.col("before"), F.col("loaded_at")
-        counted = (loads.repartition("sale_id").groupBy("sale_id", "loaded_at")
-                   .agg(F.sum("copies").alias("copies"), F.sum("before").alias("before"))
-                   .withColumns({"first": F.min("loaded_at").over(line),
-                                 "first_before": F.min(F.when(before > 0, at)).over(line)}))
+            loads = loads.unionByName(held.join(new, "sale_id", "left_semi").withColumn("held", F.lit(True)))
+        # One sort by line and load time serves all; of equal loads, those held already come first.
+        line = Window.partitionBy("sale_id").orderBy("micros", F.desc("held"))
+        whole = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        at, held_at = F.col("micros"), F.when(F.col("held"), F.col("micros"))
+        counted = loads.select(F.timestamp_micros(at).alias("loaded_at"), at, held_at.alias("held_at"),
+                               F.lag(at).over(line).alias("previous"), F.min(at).over(whole).alias("first"),
+                               F.min(held_at).over(whole).alias("first_held"))
         again = counted.select(
             load_day.alias("load_date"), F.lit(None).cast("date").alias("sale_month"),
             F.lit(0).cast("long").alias("rows"),
-            (copies - 1 - F.greatest(before - 1, F.lit(0))).alias("repeats"),
-            (F.when(at > F.col("first"), copies).otherwise(0)
-             - F.when(at > F.col("first_before"), before).otherwise(0)).alias("corrections"),
+            F.when(F.col("held_at").isNull() & (at == F.col("previous")), 1).otherwise(0).cast("long").alias("repeats"),
+            (F.when(at > F.col("first"), 1).otherwise(0)
+             - F.when(F.col("held_at") > F.col("first_held"), 1).otherwise(0)).cast("long").alias("corrections"),
             F.lit(None).cast("int").alias("max_age_days"))
         arrived = batch.select(
             load_day.alias("load_date"), month_start("calendardate").alias("sale_month"),
@@ -321,7 +322,7 @@ def _load_changes(out_dir: str):
     return changes
 
 
-SEEN_SCHEMA = "sale_id BIGINT, loaded_at TIMESTAMP, copies BIGINT"
+SEEN_SCHEMA = "sale_id BIGINT, micros BIGINT"
 MONITOR_SCHEMA = ("load_date DATE, rows BIGINT, repeats BIGINT, corrections BIGINT, "
                   "max_age_days INT, months_touched BIGINT")
 

@@ -114,6 +114,26 @@ def test_load_monitor_stores_only_a_batchs_own_loads(spark, source_dir, scratch_
     _holds_state_by_line(scratch_dir, "seen/*")
 
 
+def test_load_monitor_sorts_loads_once_without_grouping_them(spark, source_dir, scratch_dir):
+    _three_batches(spark, source_dir)
+    changes = S._load_changes(scratch_dir)(spark.read.parquet(source_dir), [], "1")
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange"), plan.count("Sort "), plan.count("Aggregate")) == (1, 1, 0), plan
+
+
+def test_load_monitor_when_the_first_load_turns_up_last(spark, source_dir, scratch_dir):
+    # Made up for the test: one line, loaded twice on the 2nd, then again on the 2nd and on the 1st.
+    for days in ((2, 2), (2, 1)):
+        spark.createDataFrame([(d,) for d in days], "day int").selectExpr(
+            "5L AS sale_id", "'7' AS dealernumber", "'p' AS part_number", "date'2018-01-01' AS calendardate",
+            "CAST(1 AS DECIMAL(16,2)) AS value", "1 AS units",
+            "timestamp_seconds(1514808000 + 86400 * (day - 1)) AS loaded_at"
+        ).coalesce(1).write.mode("append").parquet(source_dir)
+    got = S.streaming_load_monitor(spark, source_dir, scratch_dir, max_files_per_trigger=1)
+    assert sorted((str(r[0]), *r[1:]) for r in spark_rows(got)) == [
+        ("2018-01-01", 1, 0, 0, 0, 1), ("2018-01-02", 3, 2, 3, 1, 1)]
+
+
 def test_quarantine_routes_every_row_exactly_once(spark, odd_dir, source_dir, scratch_dir):
     table, pieces = shuffled_pieces(os.path.join(odd_dir, "dealer_sales.parquet"), 4, seed=2)
     _write_files(table, pieces[:2], source_dir)
